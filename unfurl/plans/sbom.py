@@ -231,3 +231,66 @@ SELECT json_extract_string(e, '$.versionInfo') AS version,
 FROM ({LANDED_PACKAGES_SQL}) x
 WHERE json_extract_string(e, '$.name') <> doc_name
 """
+
+COUNT_DEPENDENCY_ROWS_SQL = f"SELECT count(*) AS n_rows FROM ({SBOM_DEPENDENCIES_SQL}) x"
+
+CONFORMED_PACKAGES_SQL = f"""
+SELECT doc_name,
+       json_extract_string(e, '$.name') AS library_name,
+       json_extract_string(e, '$.versionInfo') AS version,
+       json_extract_string(e, '$.licenseConcluded') AS license,
+       json_extract_string(e, '$.SPDXID') AS spdx_id,
+       json_extract_string(e, '$.downloadLocation') AS download_location,
+       json_extract_string(e, '$.supplier') AS supplier
+FROM ({LANDED_PACKAGES_SQL}) x
+"""
+
+DOCUMENT_PACKAGES_SQL = "SELECT d.*, p FROM sbom_documents d, unnest(d.packages) AS u(p)"
+
+MERGED_DEPENDENCIES_SQL = f"""
+SELECT versionInfo AS version, licenseConcluded AS license,
+       string_split(doc_name, '/')[2] AS repository,
+       string_split(name, ':')[1] AS manager,
+       string_split(name, ':')[2] AS library
+FROM (SELECT DISTINCT name AS doc_name, p.name AS name, p.versionInfo AS versionInfo,
+                      p.licenseConcluded AS licenseConcluded
+      FROM ({DOCUMENT_PACKAGES_SQL}) x WHERE p.name <> name) t
+"""
+
+PACKAGE_ROWS_SQL = f"""
+SELECT name AS new_name, p.name AS name, p.versionInfo AS versionInfo,
+       p.licenseConcluded AS licenseConcluded, p.supplier AS supplier
+FROM ({DOCUMENT_PACKAGES_SQL}) x
+"""
+
+REAL_DEPENDENCIES_SQL = f"""
+SELECT doc_id, name AS doc_name, p.name AS package_name
+FROM ({DOCUMENT_PACKAGES_SQL}) x WHERE p.name <> name
+"""
+
+WAREHOUSE_DOCUMENT_COLUMNS_SQL = """
+SELECT doc_id, name AS repository_full_name, created_at, spdx_version FROM sbom_documents
+"""
+
+DOCUMENTS_WITHOUT_PACKAGES_SQL = """
+SELECT doc_id, file_path, name, created_at, spdx_version FROM sbom_documents
+"""
+
+DOCUMENT_PERIODS_SQL = """
+SELECT doc_id, created_at, strftime(created_at AT TIME ZONE 'UTC', '%Y%m') AS period FROM sbom_documents
+"""
+
+HASH_SAMPLE_SQL = """
+SELECT doc_id, name, created_at FROM sbom_documents
+WHERE ('0x' || substr(md5(CAST(doc_id AS VARCHAR)), 1, 8))::UBIGINT < 429496730
+"""
+
+DISTINCT_LICENSES_SQL = f"SELECT DISTINCT p.licenseConcluded AS license FROM ({DOCUMENT_PACKAGES_SQL}) x"
+
+PACKAGE_NAME_TOKENS_SQL = f"""
+SELECT package_name,
+       string_split(package_name, ':')[1] AS manager,
+       string_split(package_name, ':')[2] AS library,
+       CASE WHEN strpos(package_name, ':') > 0 THEN substr(package_name, strpos(package_name, ':') + 1) END AS rest
+FROM (SELECT DISTINCT p.name AS package_name FROM ({DOCUMENT_PACKAGES_SQL}) x WHERE p.name IS NOT NULL) t
+"""
