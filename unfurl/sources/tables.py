@@ -44,14 +44,14 @@ def create_table_if_absent(spark: SparkSession, name: str, schema: StructType,
 def append_table(df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> None:
     """Append ``df`` to catalog table ``name``, creating it when absent.
 
-    ``saveAsTable`` in append mode matches columns by name, never by
-    position, so a frame whose columns come in another order lands correctly.
+    Columns are matched by name: the frame is re-selected in the table's
+    column order (partition columns last) before the positional insert, so
+    a frame whose columns come in another order lands correctly.
     """
     spark = df.sparkSession
-    if not table_exists(spark, name):
-        create_table_if_absent(spark, name, df.schema, partition_by)
+    create_table_if_absent(spark, name, df.schema, partition_by)
     target_cols = spark.table(name).columns
-    df.select(*[F.col(c) for c in target_cols]).write.mode("append").saveAsTable(name)
+    df.select(*[F.col(c) for c in target_cols]).write.insertInto(name)
 
 
 def overwrite_partitions(df: DataFrame, name: str, partition_by: tuple[str, ...]) -> None:
