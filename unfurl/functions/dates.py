@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 _DAY_US = 86_400_000_000
 _HOUR_US = 3_600_000_000
 
-# The two text forms of a UTC instant found in conversation records.
+# The two text forms of a UTC instant found in conversation records, each
+# with the suffix that marks it as UTC.
 TIMESTAMP_FORMATS = (
-    "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",   # 2025-01-02 03:04:05.678000+00:00
-    "yyyy-MM-dd'T'HH:mm:ss.SSSX",      # 2025-01-02T03:04:05.678Z
+    ("yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "+00:00"),   # 2025-01-02 03:04:05.678000+00:00
+    ("yyyy-MM-dd'T'HH:mm:ss.SSSX", "Z"),           # 2025-01-02T03:04:05.678Z
 )
 
 
@@ -47,10 +48,11 @@ def period_of(as_of, fmt: str = "yyyyMM") -> Column:
 
 
 def parse_utc_timestamp(text: Column | str, formats=TIMESTAMP_FORMATS) -> Column:
-    """Read text in one of ``formats`` as an instant; NULL for anything else,
-    impossible dates and times included."""
+    """Read text in one of ``formats`` as a UTC instant; NULL for anything
+    else, impossible dates and times and other offsets included."""
     t = _col(text)
-    return F.coalesce(*[F.try_to_timestamp(t, F.lit(f)) for f in formats])
+    return F.coalesce(*[F.when(t.endswith(suffix), F.try_to_timestamp(t, F.lit(f)))
+                        for f, suffix in formats])
 
 
 def months_between_periods(later: Column, earlier: Column) -> Column:
