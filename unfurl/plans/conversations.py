@@ -399,3 +399,10 @@ SELECT event_seq, received_at,
 FROM (SELECT *, coalesce(regexp_matches(payload, '^\s*[{]') AND json_valid(payload), false) AS ok
       FROM interaction_events) t
 """
+
+FIRST_DELIVERIES_SQL = """
+SELECT event_seq, received_at, topic FROM (
+  SELECT *, row_number() OVER (PARTITION BY payload ORDER BY received_at, event_seq) AS rn
+  FROM interaction_events) t
+WHERE rn = 1
+"""

@@ -30,7 +30,7 @@ from unfurl.operators.relational import (add_fingerprint, distinct_domain, join_
 from unfurl.plans.sbom import (DEFAULT_AS_OF, document_packages, sbom_dependencies,
                                sbom_dependencies_merged)
 from unfurl.functions.text import split_token
-from unfurl.sources.tables import (append_table, create_table_if_absent, overwrite_partitions,
+from unfurl.sources.tables import (append_table, create_table_if_absent, overwrite_partition,
                                    query_view, read_table, scan_table, write_parquet_table)
 
 log = logging.getLogger(__name__)
@@ -112,14 +112,13 @@ def build_dimensions(deps: DataFrame, database: str | None = None) -> DataFrame:
     return out
 
 
-def fact_rows(deps: DataFrame, spark: SparkSession, database: str | None, day_stamp: str) -> DataFrame:
+def fact_rows(deps: DataFrame, spark: SparkSession, database: str | None) -> DataFrame:
     """Dependency rows with names replaced by dimension keys (NULL matches NULL)."""
     out = deps
     for label, (table, key, name, src) in DIMENSIONS.items():
         dim = spark.table(_qualified(database, table)).select(F.col(key), F.col(name).alias(f"_{label}_name"))
         out = out.join(dim, out[src].eqNullSafe(dim[f"_{label}_name"]), "left").drop(f"_{label}_name")
-    return out.select("repository_id", "manager_id", "library_id", "license_id", "version",
-                      F.lit(day_stamp).alias("day_stamp"))
+    return out.select("repository_id", "manager_id", "library_id", "license_id", "version")
 
 
 def build_fact(deps: DataFrame, database: str | None = None, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -131,7 +130,7 @@ def build_fact(deps: DataFrame, database: str | None = None, as_of=DEFAULT_AS_OF
     spark = deps.sparkSession
     day = _dt.date.fromisoformat(str(as_of)).strftime("%Y%m%d")
     table = _qualified(database, FACT_TABLE)
-    overwrite_partitions(fact_rows(deps, spark, database, day), table, ("day_stamp",))
+    overwrite_partition(fact_rows(deps, spark, database), table, {"day_stamp": day})
     return spark.table(table).where(F.col("day_stamp") == day)
 
 

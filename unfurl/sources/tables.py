@@ -6,6 +6,8 @@ argument, so the same job runs against any folder or bucket prefix.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -54,18 +56,38 @@ def append_table(df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -
     df.select(*[F.col(c) for c in target_cols]).write.insertInto(name)
 
 
-def overwrite_partitions(df: DataFrame, name: str, partition_by: tuple[str, ...]) -> None:
-    """Replace only the partitions of ``name`` that ``df`` holds rows for.
+def overwrite_partition(df: DataFrame, name: str, partition: dict[str, object],
+                        partition_types: dict[str, str] | None = None) -> None:
+    """Replace one partition of ``name`` with the rows of ``df``.
 
-    Dynamic partition overwrite makes a rerun for the same partition value
-    replace it instead of adding to it; other partitions stay untouched.
+    ``partition`` maps each partition column to its value; ``df`` holds the
+    other columns. The insert names the partition with literal values, so
+    only that partition is replaced and a rerun for the same value gives the
+    same table. The table is created, partitioned by those columns, when
+    absent.
     """
     spark = df.sparkSession
-    create_table_if_absent(spark, name, df.schema, partition_by)
-    target_cols = spark.table(name).columns
-    (df.select(*[F.col(c) for c in target_cols])
-       .write.option("partitionOverwriteMode", "dynamic")
-       .insertInto(name, overwrite=True))
+    types = partition_types or {}
+    cols = [c for c in df.columns if c not in partition]
+    if not table_exists(spark, name):
+        shape = df.select(*cols, *[F.lit(v).cast(types.get(k, "string")).alias(k) for k, v in partition.items()])
+        create_table_if_absent(spark, name, shape.schema, tuple(partition))
+    target = [c for c in spark.table(name).columns if c not in partition]
+    view = f"_unfurl_partition_{uuid.uuid4().hex}"
+    df.select(*[F.col(c) for c in target]).createOrReplaceTempView(view)
+    spec = ", ".join(f"`{k}` = {_sql_literal(v)}" for k, v in partition.items())
+    try:
+        spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({spec}) SELECT * FROM {view}")
+    finally:
+        spark.catalog.dropTempView(view)
+
+
+def _sql_literal(v: object) -> str:
+    if isinstance(v, bool):
+        return "true" if v else "false"
+    if isinstance(v, int):
+        return str(v)
+    return "'" + str(v).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def write_parquet_table(df: DataFrame, name: str, path: str,
