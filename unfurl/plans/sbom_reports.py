@@ -21,7 +21,7 @@ from unfurl.operators.graph import bipartite_components
 from unfurl.operators.relational import union_distinct
 from unfurl.plans.sbom import conformed_packages, document_packages, sbom_dependencies_merged
 from unfurl.sources.landing import SBOM_DOCUMENT, parse_first_object, is_readable, readable_documents
-from unfurl.sources.tables import read_table
+from unfurl.sources.tables import append_table, read_table, table_exists
 
 
 def _docs(spark: SparkSession, root: str) -> DataFrame:
@@ -441,3 +441,20 @@ SELECT package_name, est_count FROM (
   FROM ({DOCUMENT_PACKAGES_SQL}) x WHERE p.name IS NOT NULL GROUP BY p.name) t
 WHERE est_count > 0.01 * total
 """
+
+
+def quarantine_files(landed: DataFrame, table: str) -> DataFrame:
+    """Record the landed files that are not one readable JSON document in
+    ``table`` and return the files the main load should go on with.
+
+    Rows already recorded are not added again, so a rerun leaves the
+    quarantine table as it was; exact repeats within one run are all kept.
+    """
+    spark = landed.sparkSession
+    problems = file_problems(landed)
+    if table_exists(spark, table):
+        stored = spark.table(table).select("file_path", "landed_at", "reason")
+        problems = problems.join(stored, ["file_path", "landed_at", "reason"], "left_anti")
+    append_table(problems, table)
+    bad = spark.table(table).select("file_path", "landed_at")
+    return landed.join(bad, ["file_path", "landed_at"], "left_anti")
