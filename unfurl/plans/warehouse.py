@@ -113,10 +113,18 @@ def build_dimensions(deps: DataFrame, database: str | None = None) -> DataFrame:
 
 
 def fact_rows(deps: DataFrame, spark: SparkSession, database: str | None) -> DataFrame:
-    """Dependency rows with names replaced by dimension keys (NULL matches NULL)."""
+    """Dependency rows with names replaced by dimension keys (NULL matches NULL).
+
+    Each dimension is reduced to one row per name before the join, so every
+    dependency row gives exactly one fact row. A small dimension is
+    broadcast by adaptive execution after its size is measured; a large one
+    is joined by shuffle, with skewed names split by the skew-join rule.
+    """
     out = deps
     for label, (table, key, name, src) in DIMENSIONS.items():
-        dim = spark.table(_qualified(database, table)).select(F.col(key), F.col(name).alias(f"_{label}_name"))
+        # one key per name: the smallest, should a stored name repeat
+        dim = spark.table(_qualified(database, table)).groupBy(F.col(name).alias(f"_{label}_name")) \
+            .agg(F.min(key).alias(key))
         out = out.join(dim, out[src].eqNullSafe(dim[f"_{label}_name"]), "left").drop(f"_{label}_name")
     return out.select("repository_id", "manager_id", "library_id", "license_id", "version")
 
