@@ -17,6 +17,7 @@ from __future__ import annotations
 import datetime as _dt
 import logging
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,50 +67,68 @@ def stored_max_key(spark: SparkSession, table: str, key: str) -> int:
     return int(max_key(spark.table(table), key).first()[0])
 
 
-def load_dimension(values: DataFrame, table: str, key: str, name: str,
-                   value_col: str = "value") -> DataFrame:
-    """Append the distinct ``value_col`` values not yet stored in ``table``.
+def load_dimensions(values: DataFrame, targets: dict[str, tuple[str, str, str]]) -> DataFrame:
+    """Append unseen names to several dimensions in one pass.
+
+    ``values`` holds ``(dimension, value)`` rows; ``targets`` maps each
+    dimension label to ``(table, key column, name column)``. Every table
+    gets the distinct values it does not store yet (exact, NULL matching
+    only NULL) with keys after its stored maximum (0 when empty or
+    missing), ascending by name with NULL first. The stored maxima come to
+    the driver as one small row per dimension; all dimensions share one
+    range partitioning and one checkpoint for their keys.
 
-    New keys are the stored maximum (0 for an empty or missing table) plus
-    the rank of the name among the new names, ascending, NULL first. The
-    returned frame reads the appended rows back from the table.
+    Returns the appended rows as ``(dimension, dim_key, name)``, read back
+    from the tables.
     """
     spark = values.sparkSession
-    schema = dimension_schema(key, name)
-    create_table_if_absent(spark, table, schema)
-    offset = stored_max_key(spark, table, key)
-    domain = values.select(F.col(value_col).cast("string").alias(name)).distinct()
-    fresh = new_values(domain, spark.table(table), name, name)
-    keyed = assign_dense_keys(fresh, name, key, offset=offset)
-    append_table(keyed.select(key, name), table)
-    log.info("loaded dimension %s after key %d", table, offset)
-    return spark.table(table).where(F.col(key) > F.lit(offset)).select(key, name)
+    stored_parts = []
+    for label, (table, key, name) in targets.items():
+        create_table_if_absent(spark, table, dimension_schema(key, name))
+        stored_parts.append(spark.table(table).select(F.lit(label).alias("dimension"),
+                                                      F.col(key).alias("k"), F.col(name).alias("v")))
+    stored = reduce(lambda a, b: a.unionByName(b), stored_parts)
+    maxima = {r["dimension"]: int(r["m"]) for r in
+              stored.groupBy("dimension").agg(F.coalesce(F.max("k"), F.lit(0)).alias("m")).collect()}
+    offsets = {label: maxima.get(label, 0) for label in targets}
+    domain = values.select("dimension", F.col("value").cast("string").alias("value")).distinct()
+    fresh = domain.join(stored, (domain["dimension"] == stored["dimension"]) & domain["value"].eqNullSafe(stored["v"]),
+                        "left_anti")
+    # every table's append reads the same keyed rows, so they are computed once
+    keyed = materialize(assign_dense_keys(fresh, "value", "k", offset=offsets, group_by="dimension"))
+    loaded = []
+    for label, (table, key, name) in targets.items():
+        rows = keyed.where(F.col("dimension") == label).select(F.col("k").alias(key), F.col("value").alias(name))
+        append_table(rows, table)
+        log.info("loaded dimension %s after key %d", table, offsets[label])
+        loaded.append(spark.table(table).where(F.col(key) > F.lit(offsets[label]))
+                      .select(F.lit(label).alias("dimension"), F.col(key).alias("dim_key"), F.col(name).alias("name")))
+    return reduce(lambda a, b: a.unionByName(b), loaded)
 
 
-def dimension_domains(deps: DataFrame) -> DataFrame:
-    """``(dimension, value)`` for all four dimensions in one pass over the rows.
+def load_dimension(values: DataFrame, table: str, key: str, name: str,
+                   value_col: str = "value") -> DataFrame:
+    """Append the distinct ``value_col`` values not yet stored in ``table``
+    (see ``load_dimensions``); returns ``(key, name)`` of the appended rows."""
+    label = "dimension"
+    vals = values.select(F.lit(label).alias("dimension"), F.col(value_col).alias("value"))
+    out = load_dimensions(vals, {label: (table, key, name)})
+    return out.select(F.col("dim_key").alias(key), F.col("name").alias(name))
 
-    The four distinct sets come from one scan and one shuffle of distinct
-    pairs, and are materialised because every load reads them.
-    """
+
+def dimension_domains(deps: DataFrame) -> DataFrame:
+    """``(dimension, value)`` for all four dimensions in one pass over the rows."""
     pairs = F.array(*[F.struct(F.lit(label).alias("dimension"), F.col(src).alias("value"))
                       for label, (_, _, _, src) in DIMENSIONS.items()])
-    return materialize(deps.select(F.inline(pairs)).distinct())
+    return deps.select(F.inline(pairs))
 
 
 def build_dimensions(deps: DataFrame, database: str | None = None) -> DataFrame:
     """Load all four dimensions from dependency rows; return the appended rows
     as ``(dimension, dim_key, name)``."""
-    domains = dimension_domains(deps)
-    loaded = []
-    for label, (table, key, name, _) in DIMENSIONS.items():
-        rows = load_dimension(domains.where(F.col("dimension") == label), _qualified(database, table), key, name)
-        loaded.append(rows.select(F.lit(label).alias("dimension"), F.col(key).alias("dim_key"),
-                                  F.col(name).alias("name")))
-    out = loaded[0]
-    for df in loaded[1:]:
-        out = out.unionByName(df)
-    return out
+    targets = {label: (_qualified(database, table), key, name)
+               for label, (table, key, name, _) in DIMENSIONS.items()}
+    return load_dimensions(dimension_domains(deps), targets)
 
 
 def fact_rows(deps: DataFrame, spark: SparkSession, database: str | None) -> DataFrame:
