@@ -29,7 +29,7 @@ UNKNOWN_LICENSES = ("NOASSERTION",)
 
 def package_elements(documents: DataFrame) -> DataFrame:
     """Package elements with a name: name, manager, version and license."""
-    pk = document_packages(documents).where(F.col("name").isNotNull())
+    pk = document_packages(documents, ("name", "versionInfo", "licenseConcluded")).where(F.col("name").isNotNull())
     return pk.select(F.col("name").alias("package_name"),
                      split_token("name", ":", 0).alias("manager"),
                      F.col("versionInfo").alias("version"),

@@ -83,9 +83,21 @@ def sbom_dependencies(landed: DataFrame, as_of=DEFAULT_AS_OF, period_format: str
     return dependency_columns(pk).withColumn("period", period_of(as_of, period_format))
 
 
-def document_packages(documents: DataFrame) -> DataFrame:
+ALL_PACKAGE_FIELDS = ("name", "versionInfo", "licenseConcluded", "supplier")
+
+
+def package_fields(fields=ALL_PACKAGE_FIELDS, array: str = "packages"):
+    """The chosen fields of every package element, as one array of structs.
+
+    Zipping the leaf arrays (``packages.name`` ...) instead of reading the
+    whole struct lets the Parquet scan read only those nested columns.
+    """
+    return F.arrays_zip(*[F.col(f"{array}.{f}").alias(f) for f in fields])
+
+
+def document_packages(documents: DataFrame, fields=ALL_PACKAGE_FIELDS) -> DataFrame:
     """(document name, package fields) per element of already parsed SBOM documents."""
-    return documents.select(F.col("name").alias("doc_name"), F.inline("packages"))
+    return documents.select(F.col("name").alias("doc_name"), F.inline(package_fields(fields)))
 
 
 def sbom_dependencies_merged(documents: DataFrame) -> DataFrame:
@@ -95,14 +107,15 @@ def sbom_dependencies_merged(documents: DataFrame) -> DataFrame:
     first, so two package names that split to the same library stay two
     rows. There is no period.
     """
-    pk = drop_self_references(document_packages(documents), "name", "doc_name")
+    pk = drop_self_references(document_packages(documents, ("name", "versionInfo", "licenseConcluded")),
+                              "name", "doc_name")
     tuples = pk.select("doc_name", "name", "versionInfo", "licenseConcluded").distinct()
     return dependency_columns(tuples)
 
 
 def split_package_names(documents: DataFrame) -> DataFrame:
     """Distinct package names with their manager, library and the text after the first ':'."""
-    names = document_packages(documents).select(F.col("name").alias("package_name")) \
+    names = document_packages(documents, ("name",)).select(F.col("name").alias("package_name")) \
         .where(F.col("package_name").isNotNull()).distinct()
     return names.select(
         "package_name",
@@ -189,7 +202,7 @@ def sample_rows_from_tables(spark: SparkSession, root: str, fraction: float = 0.
 
 def distinct_licenses_from_tables(spark: SparkSession, root: str) -> DataFrame:
     """Every license value used by any package, NULL included once."""
-    pk = document_packages(read_table(spark, root, "sbom_documents"))
+    pk = document_packages(read_table(spark, root, "sbom_documents"), ("licenseConcluded",))
     return distinct_domain(pk, F.col("licenseConcluded").alias("license"))
 
 

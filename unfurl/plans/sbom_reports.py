@@ -19,7 +19,7 @@ from unfurl.functions.json import is_json_text, starts_with_object
 from unfurl.functions.variant import varray, vtext
 from unfurl.operators.graph import bipartite_components
 from unfurl.operators.relational import union_distinct
-from unfurl.plans.sbom import conformed_packages, document_packages, sbom_dependencies_merged
+from unfurl.plans.sbom import conformed_packages, document_packages, package_fields, sbom_dependencies_merged
 from unfurl.sources.landing import SBOM_DOCUMENT, parse_first_object, is_readable, readable_documents
 from unfurl.sources.tables import append_table, read_table, table_exists
 
@@ -32,6 +32,10 @@ def _files(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "sbom_files")
 
 
+# License values that mean "no license stated".
+UNKNOWN = ("NOASSERTION",)
+
+
 def _count_where(arr: Column, pred) -> Column:
     return F.coalesce(F.array_size(F.filter(arr, pred)), F.lit(0))
 
@@ -40,20 +44,26 @@ def license_compliance(documents: DataFrame) -> DataFrame:
     """Per repository: documents, dependencies, unlicensed and GPL-family dependencies.
 
     Repeated rows of one ``doc_id`` are the same document and count once.
+    Only the package name and license leaves are read from the scan.
     """
     doc_name = F.col("name")
+    pk = F.zip_with(F.col("packages.name"), F.col("packages.licenseConcluded"),
+                    lambda n, lic: F.struct(n.alias("n"), lic.alias("lic")))
 
     def dep(p):
-        return p["name"].isNotNull() & (p["name"] != doc_name)
+        return p["n"].isNotNull() & (p["n"] != doc_name)
+
+    def unlicensed(p):
+        return dep(p) & (p["lic"].isNull() | p["lic"].isin(*UNKNOWN))
 
-    def lic(p):
-        return p["licenseConcluded"]
+    def gpl(p):
+        return dep(p) & F.coalesce(F.lower(p["lic"]).contains("gpl"), F.lit(False))
 
     per_doc = documents.where(doc_name.isNotNull()).select(
         "doc_id", "name",
-        _count_where(F.col("packages"), dep).alias("n_dep"),
-        _count_where(F.col("packages"), lambda p: dep(p) & (lic(p).isNull() | (lic(p) == "NOASSERTION"))).alias("n_unl"),
-        _count_where(F.col("packages"), lambda p: dep(p) & F.coalesce(F.lower(lic(p)).contains("gpl"), F.lit(False))).alias("n_gpl"),
+        _count_where(pk, dep).alias("n_dep"),
+        _count_where(pk, unlicensed).alias("n_unl"),
+        _count_where(pk, gpl).alias("n_gpl"),
     ).dropDuplicates(["doc_id"])
     return per_doc.groupBy(F.col("name").alias("repository_full_name")).agg(
         F.count(F.lit(1)).alias("n_documents"),
@@ -74,7 +84,7 @@ def library_version_spread(deps: DataFrame) -> DataFrame:
 
 def repository_packages(documents: DataFrame) -> DataFrame:
     """Distinct (repository, package) pairs, self-references and NULLs excluded."""
-    pk = document_packages(documents)
+    pk = document_packages(documents, ("name",))
     return pk.where(F.col("doc_name").isNotNull() & F.col("name").isNotNull()
                     & (F.col("name") != F.col("doc_name"))) \
         .select(F.col("doc_name").alias("repository_full_name"), F.col("name").alias("package_name")) \
@@ -98,9 +108,9 @@ def latest_documents(documents: DataFrame, carry_packages: bool = False) -> Data
     The choice is a ``max`` over a struct, so partial aggregation keeps one
     candidate per repository per task and nothing is joined back.
     """
-    fields = ["created_at", "doc_id", F.array_size("packages").alias("n_packages")]
+    fields = ["created_at", "doc_id", F.array_size("packages.name").alias("n_packages")]
     if carry_packages:
-        fields.append("packages")
+        fields.append(package_fields(("name", "versionInfo", "licenseConcluded")).alias("packages"))
     best = documents.where(F.col("name").isNotNull()).groupBy(F.col("name").alias("repository_full_name")) \
         .agg(F.max(F.struct(*fields)).alias("d"))
     out = ["repository_full_name", F.col("d.doc_id").alias("doc_id"), F.col("d.created_at").alias("created_at"),
@@ -140,8 +150,7 @@ def dependency_changes(documents: DataFrame, before: str, after: str) -> DataFra
     docs = documents.where(F.col("name").isNotNull() & (((ts >= b0) & (ts < b1)) | ((ts >= a0) & (ts < a1))))
     docs = docs.withColumn("month", utc_period("created_at"))
     both = docs.groupBy("name").agg(F.countDistinct("month").alias("n")).where("n = 2").select("name")
-    rows = docs.select(F.col("name").alias("repo"), "month", F.explode("packages").alias("p")) \
-        .select("repo", "month", F.col("p.name").alias("package_name")) \
+    rows = docs.select(F.col("name").alias("repo"), "month", F.explode("packages.name").alias("package_name")) \
         .where(F.col("package_name").isNotNull() & (F.col("package_name") != F.col("repo")))
     flags = rows.groupBy("repo", "package_name").agg(
         F.max((F.col("month") == before).cast("int")).alias("in_before"),
@@ -221,7 +230,7 @@ def month_folder_files(files: DataFrame, month: str) -> DataFrame:
 
 def package_tuples(documents: DataFrame, files: DataFrame) -> DataFrame:
     """Distinct (document, package, version, license) over parsed documents and landed files."""
-    a = document_packages(documents).select(
+    a = document_packages(documents, ("name", "versionInfo", "licenseConcluded")).select(
         "doc_name", F.col("name").alias("package_name"),
         F.col("versionInfo").alias("version"), F.col("licenseConcluded").alias("license"))
     b = conformed_packages(files).select(
@@ -233,8 +242,8 @@ def approx_libraries_per_repository(documents: DataFrame, rsd: float = 0.01) ->
     """HyperLogLog++ estimate of distinct packages per repository (relative
     standard deviation ``rsd``); repositories without packages give 0."""
     rows = documents.where(F.col("name").isNotNull()) \
-        .select("name", F.explode_outer("packages").alias("p"))
-    pkg = F.when(F.col("p.name") != F.col("name"), F.col("p.name"))
+        .select("name", F.explode_outer("packages.name").alias("p"))
+    pkg = F.when(F.col("p") != F.col("name"), F.col("p"))
     return rows.groupBy(F.col("name").alias("repository_full_name")) \
         .agg(F.approx_count_distinct(pkg, rsd).alias("approx_libraries"))
 
@@ -246,7 +255,7 @@ def heavy_packages(documents: DataFrame, share: float = 0.01) -> DataFrame:
     distinct name per task crosses the shuffle); the total is a scalar
     subquery over the same counts.
     """
-    names = document_packages(documents).select(F.col("name").alias("package_name")) \
+    names = document_packages(documents, ("name",)).select(F.col("name").alias("package_name")) \
         .where(F.col("package_name").isNotNull())
     counts = names.groupBy("package_name").agg(F.count(F.lit(1)).alias("est_count"))
     total = counts.agg(F.sum("est_count")).scalar()

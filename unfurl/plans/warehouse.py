@@ -234,7 +234,7 @@ def dependencies_with_library_from_tables(spark: SparkSession, root: str) -> Dat
 
 def library_tokens(documents: DataFrame) -> DataFrame:
     """Library token (second ':' token) of every package; NULL when missing."""
-    return document_packages(documents).select(split_token("name", ":", 1).alias("library_name"))
+    return document_packages(documents, ("name",)).select(split_token("name", ":", 1).alias("library_name"))
 
 
 def dense_library_keys_from_tables(spark: SparkSession, root: str, offset: int = 1000) -> DataFrame:
