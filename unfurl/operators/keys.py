@@ -28,12 +28,13 @@ def assign_dense_keys(df: DataFrame, order_by: str, key: str = "key", offset=0,
     turns positions into global keys. No step holds more than one partition
     of data, and a group holding most rows is spread over many partitions.
     """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(order_by).asc_nulls_first()]
     if group_by:
         order = [F.col(group_by).asc_nulls_first()] + order
-    ranged = materialize(df.repartitionByRange(n, *order).sortWithinPartitions(*order))
+    # without a fixed count, adaptive execution may merge neighbouring ranges
+    ranged = df.repartitionByRange(*order) if num_partitions is None \
+        else df.repartitionByRange(num_partitions, *order)
+    ranged = materialize(ranged.sortWithinPartitions(*order))
 
     mid = F.monotonically_increasing_id()
     tagged = ranged.select("*", F.shiftright(mid, _INDEX_BITS).alias("_part"),
