@@ -134,3 +134,22 @@ def test_typed_read_keeps_bad_text(spark):
     assert out[1].data[0].a == 1 and out[1].value is None
     assert out[2].data is None and out[2].value == "not json"
     assert out[3].value is not None
+
+
+def test_decode_json_strings(spark):
+    df = spark.createDataFrame([(1, '{"flow_id": "a", "version": 5}'), (2, None), (3, "not json"),
+                                (4, '{"flow_id": "b", "extra": [1, 2]}')], "id int, flow string")
+    out = {r.id: r.flow for r in inference.decode_json_strings(df, "flow").collect()}
+    assert out[1].flow_id == "a" and out[1].version == 5 and out[1].extra is None
+    assert out[2] is None and out[3] is None
+    assert out[4].extra == [1, 2]
+
+
+def test_json_lines_reader_keeps_bad_lines(spark, tmp_path):
+    from pyspark.sql.types import LongType, StructField, StructType
+    from unfurl.sources.landing import read_json_lines
+    path = tmp_path / "lines.json"
+    path.write_text('{"a": 1}\n{"a": \n{"a": 3}\n')
+    rows = read_json_lines(spark, str(path), StructType([StructField("a", LongType())])).collect()
+    got = sorted(((r.a, r._corrupt_record) for r in rows), key=repr)
+    assert got == sorted([(1, None), (3, None), (None, '{"a": ')], key=repr)

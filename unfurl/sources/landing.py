@@ -110,3 +110,15 @@ def scan_json_tree(spark: SparkSession, root: str, schema: StructType = SBOM_DOC
           .option("pathGlobFilter", glob)
           .json(root))
     return df.select("*", F.col("_metadata.file_path").alias("file_path"))
+
+
+def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read line-delimited JSON with ``schema`` in permissive mode.
+
+    A malformed line keeps its text in ``_corrupt_record`` instead of
+    failing the job; the lines of a file are split across tasks.
+    """
+    return (spark.read.schema(with_corrupt_column(schema))
+            .option("mode", "PERMISSIVE")
+            .option("columnNameOfCorruptRecord", CORRUPT)
+            .json(path))
