@@ -52,6 +52,9 @@ CASES = [
     (sr.month_folder_files_from_tables, sr.MONTH_FOLDER_FILES_SQL),
     (sr.package_tuples_from_tables, sr.PACKAGE_TUPLES_SQL),
     (sr.heavy_packages_from_tables, sr.HEAVY_PACKAGES_SQL),
+    (sr.license_spellings_from_tables, sr.LICENSE_SPELLINGS_SQL),
+    (sr.stale_repositories_from_tables, sr.STALE_REPOSITORIES_SQL),
+    (cv.segment_rows_from_tables, cv.SEGMENT_ROWS_SQL),
     (st.department_headcount_from_tables, st.DEPARTMENT_HEADCOUNT_SQL),
     (st.reporting_chain_from_tables, st.REPORTING_CHAIN_SQL),
 ]

@@ -406,3 +406,40 @@ SELECT event_seq, received_at, topic FROM (
   FROM interaction_events) t
 WHERE rn = 1
 """
+
+
+def segment_rows(events: DataFrame) -> DataFrame:
+    """One row per session segment of every valid payload (redeliveries
+    included): positions, UTC start and end, and length in seconds."""
+    s = sessions(conversations(parsed(events), "event_seq"), "event_seq")
+    seg = s.select("event_seq", "conv", "part", "session_position",
+                   F.posexplode(varray("sess", "$.segments")).alias("segment_position", "seg"))
+    start = parse_utc_timestamp(vtext("seg", "$.segment_start"))
+    end = parse_utc_timestamp(vtext("seg", "$.segment_end"))
+    return seg.select(
+        "event_seq",
+        vget("conv", "$.conversation_id", "string").alias("conversation_id"),
+        vget("part", "$.participant_id", "string").alias("participant_id"),
+        F.col("session_position").cast("int").alias("session_position"),
+        F.col("segment_position").cast("int").alias("segment_position"),
+        start.alias("segment_start"), end.alias("segment_end"),
+        ((F.unix_micros(end) - F.unix_micros(start)) / F.lit(1e6)).alias("seconds"))
+
+
+def segment_rows_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    return segment_rows(_events(spark, root))
+
+
+SEGMENT_ROWS_SQL = f"""
+SELECT event_seq, json_extract_string(conv, '$.conversation_id') AS conversation_id,
+       json_extract_string(part, '$.participant_id') AS participant_id,
+       session_position::INTEGER AS session_position, g::INTEGER AS segment_position,
+       st AS segment_start, en AS segment_end, (epoch_us(en) - epoch_us(st)) / 1e6 AS seconds
+FROM (
+  SELECT s.*, g,
+         {_ts_sql(_text_sql("json_extract(s.sess, '$.segments[' || g || ']')", '$.segment_start'))} AS st,
+         {_ts_sql(_text_sql("json_extract(s.sess, '$.segments[' || g || ']')", '$.segment_end'))} AS en
+  FROM ({_sessions_sql(_ALL_VALID_SQL)}) s,
+       unnest(range((CASE WHEN json_type(s.sess, '$.segments') = 'ARRAY'
+                          THEN json_array_length(s.sess, '$.segments') ELSE 0 END)::BIGINT)) AS r(g)) t
+"""

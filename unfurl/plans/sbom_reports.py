@@ -467,3 +467,60 @@ def quarantine_files(landed: DataFrame, table: str) -> DataFrame:
     append_table(problems, table)
     bad = spark.table(table).select("file_path", "landed_at")
     return landed.join(bad, ["file_path", "landed_at"], "left_anti")
+
+
+def license_spellings(documents: DataFrame) -> DataFrame:
+    """Group license spellings that differ only in case, surrounding spaces or
+    inner spacing (``mit``, `` Apache-2.0``, ``Apache 2.0``) and name the
+    most used spelling of each group as canonical (ties: smaller text).
+
+    Returns ``(license, canonical_license, n_elements)`` for every non-NULL
+    license value, so reports can count equal licenses together.
+    """
+    lic = document_packages(documents, ("licenseConcluded",)) \
+        .where(F.col("licenseConcluded").isNotNull()) \
+        .groupBy(F.col("licenseConcluded").alias("license")).agg(F.count(F.lit(1)).alias("n_elements"))
+    key = F.regexp_replace(F.lower(F.trim("license")), r"[\s_-]+", "-")
+    keyed = lic.withColumn("_key", key)
+    best = keyed.groupBy("_key").agg(F.min(F.struct((-F.col("n_elements")).alias("neg"), "license")).alias("b")) \
+        .select("_key", F.col("b.license").alias("canonical_license"))
+    return keyed.join(best, "_key").select("license", "canonical_license", "n_elements")
+
+
+def stale_repositories(documents: DataFrame, as_of, months: int = 3) -> DataFrame:
+    """Repositories whose latest SBOM was created ``months`` or more calendar
+    months before the month of ``as_of`` (UTC)."""
+    latest = latest_documents(documents).where(F.col("created_at").isNotNull())
+    run_month = F.date_format(F.to_date(F.lit(str(as_of))), "yyyyMM")
+    since = months_between_periods(run_month, utc_period("created_at"))
+    return latest.select("repository_full_name", F.col("created_at").alias("latest_created_at"),
+                         since.cast("int").alias("months_since")) \
+        .where(F.col("months_since") >= months)
+
+
+def license_spellings_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    return license_spellings(_docs(spark, root))
+
+
+def stale_repositories_from_tables(spark: SparkSession, root: str, as_of: str = "2025-06-30",
+                                   months: int = 3) -> DataFrame:
+    return stale_repositories(_docs(spark, root), as_of, months)
+
+
+LICENSE_SPELLINGS_SQL = r"""
+WITH c AS (SELECT p.licenseConcluded AS license, count(*) AS n_elements
+           FROM sbom_documents d, unnest(d.packages) AS u(p)
+           WHERE p.licenseConcluded IS NOT NULL GROUP BY 1),
+k AS (SELECT *, regexp_replace(lower(trim(license)), '[\s_-]+', '-', 'g') AS key FROM c),
+b AS (SELECT key, arg_min(license, (-n_elements, license)) AS canonical_license FROM k GROUP BY key)
+SELECT k.license, b.canonical_license, k.n_elements FROM k JOIN b USING (key)
+"""
+
+STALE_REPOSITORIES_SQL = f"""
+SELECT repository_full_name, created_at AS latest_created_at, months_since FROM (
+  SELECT name AS repository_full_name, created_at,
+         (2025 * 12 + 6 - (year(created_at AT TIME ZONE 'UTC') * 12 + month(created_at AT TIME ZONE 'UTC')))::INTEGER
+           AS months_since
+  FROM ({_LATEST_SQL}) l WHERE created_at IS NOT NULL) t
+WHERE months_since >= 3
+"""
