@@ -72,7 +72,15 @@ def test_landing_tree_readers_agree(spark, tmp_path):
     assert from_bytes == via_reader and len(from_bytes) == 6
 
 
-def test_pipeline_plan_has_no_shuffle(spark, sf001):
+def test_pipeline_plan_has_no_keyed_shuffle(spark, sf001):
     df = sbom.sbom_dependencies_from_tables(spark, sf001)
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "Exchange" not in plan and "BatchEvalPython" not in plan
+    assert "hashpartitioning" not in plan and "rangepartitioning" not in plan
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_many_splits_are_not_spread_again(spark):
+    from unfurl.operators.parallel import spread
+    many = spark.range(100).repartition(spark.sparkContext.defaultParallelism + 4)
+    assert spread(many) is many
+    assert spread(spark.range(100).coalesce(1)).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism

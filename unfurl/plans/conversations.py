@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from unfurl.functions.dates import parse_utc_timestamp, utc_date
 from unfurl.functions.json import is_json_text, is_timestamp_like
 from unfurl.functions.variant import json_kind, varray, vget, vnumber, vtext
+from unfurl.operators.parallel import spread
 from unfurl.sources.tables import read_table
 
 
@@ -43,7 +44,7 @@ def first_deliveries(events: DataFrame, keep_payload: bool = False) -> DataFrame
 
 def parsed(events: DataFrame) -> DataFrame:
     """Valid payloads with their parsed value in ``v``."""
-    return (events.where(is_json_text("payload"))
+    return (spread(events).where(is_json_text("payload"))
                   .withColumn("v", F.try_parse_json("payload"))
                   .where(F.col("v").isNotNull()))
 

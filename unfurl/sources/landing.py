@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from unfurl.functions.json import starts_with_object
+from unfurl.operators.parallel import spread
 
 CORRUPT = "_corrupt_record"
 
@@ -76,8 +77,8 @@ def parse_landed(landed: DataFrame, schema: StructType = SBOM_DOCUMENT,
 
 def readable_documents(landed: DataFrame, schema: StructType = SBOM_DOCUMENT) -> DataFrame:
     """Rows of readable files only, with the parsed document in ``doc``."""
-    return parse_landed(landed.select("file_path", "landed_at", "content"), schema) \
-        .where("readable").drop("readable")
+    files = spread(landed.select("file_path", "landed_at", "content"))
+    return parse_landed(files, schema).where("readable").drop("readable")
 
 
 def read_landing_tree(spark: SparkSession, root: str, glob: str = "*.json") -> DataFrame:
