@@ -34,7 +34,7 @@ def _kind(v):
 
 
 def brute_profile(texts):
-    """Reference walk of parsed documents in plain Python."""
+    """Brute-force walk of the parsed documents in plain Python."""
     counts = collections.Counter()
 
     def walk(v, path):
