@@ -153,3 +153,28 @@ def test_json_lines_reader_keeps_bad_lines(spark, tmp_path):
     rows = read_json_lines(spark, str(path), StructType([StructField("a", LongType())])).collect()
     got = sorted(((r.a, r._corrupt_record) for r in rows), key=repr)
     assert got == sorted([(1, None), (3, None), (None, '{"a": ')], key=repr)
+
+
+def test_read_files_with_sampled_schema(spark, tmp_path):
+    from unfurl.sources.inferred import read_json_inferred
+    lines = ['{"id": %d, "at": "2025-01-0%dT03:04:05Z", "tags": ["a"], "m": {"x": %d}}' % (i, 1 + i % 9, i)
+             for i in range(200)]
+    lines.append("not json")
+    (tmp_path / "part.json").write_text("\n".join(lines) + "\n")
+    df = read_json_inferred(spark, str(tmp_path), fraction=0.5)
+    assert df.schema["id"].dataType.simpleString() == "bigint"
+    assert df.schema["at"].dataType.simpleString() == "timestamp"
+    assert df.schema["m"].dataType.simpleString() == "struct<x:bigint>"
+    rows = df.collect()
+    assert len(rows) == 201
+    assert sum(1 for r in rows if r._corrupt_record is not None) == 1
+    assert sorted(r.id for r in rows if r.id is not None) == list(range(200))
+
+
+def test_read_multi_line_files(spark, tmp_path):
+    from unfurl.sources.inferred import read_json_inferred
+    for i in range(3):
+        (tmp_path / f"d{i}.json").write_text('{\n  "name": "r%d",\n  "packages": [{"name": "npm:x"}]\n}\n' % i)
+    df = read_json_inferred(spark, str(tmp_path), fraction=1.0, multi_line=True)
+    assert sorted(r.name for r in df.collect()) == ["r0", "r1", "r2"]
+    assert df.schema["packages"].dataType.simpleString() == "array<struct<name:string>>"
