@@ -47,6 +47,14 @@ def test_json_text_rules(spark):
     assert all(r.g == r.want for r in got), got
 
 
+def test_json_value_rules(spark):
+    from unfurl.functions.json import is_json_value
+    cases = [("42", True), (' "s" ', True), ("null", True), ("[1] and [2]", False), ("1, 2", False),
+             ("", False), ("   ", False), ("heartbeat 1", False), ('{"a": [1, {}]}', True)]
+    df = spark.createDataFrame(cases, "t string, want boolean")
+    assert all(r.g == r.want for r in df.select(is_json_value("t").alias("g"), "want").collect())
+
+
 def test_starts_with_object(spark):
     df = spark.createDataFrame([("\n\n {",), ("[{}]",), (None,)], "t string")
     assert [r[0] for r in df.select(starts_with_object("t")).collect()] == [True, False, False]

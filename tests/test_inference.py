@@ -47,13 +47,11 @@ def brute_profile(texts):
                 walk(x, path + "[]")
 
     for t in texts:
-        s = t.strip()
-        if not s or s[0] not in "[{":
-            continue
         try:
-            walk(json.loads(s), "")
+            v = json.loads(t)
         except ValueError:
             continue
+        walk(v, "")
     return dict(counts)
 
 
@@ -104,6 +102,13 @@ def test_keys_with_dots_are_not_split(spark):
     assert t["a.b"] == "struct" and t["a.b.c"] == "bigint"
 
 
+def test_scalar_documents_count_at_the_root(spark):
+    events = spark.createDataFrame([(1, "42"), (2, ' "x" '), (3, "heartbeat 1"), (4, '{"a": true}')],
+                                   "event_seq long, payload string")
+    got = {(r.path, r.kind): r.n for r in cs.path_kinds(events).collect()}
+    assert got == {("", "long"): 1, ("", "string"): 1, ("", "struct"): 1, ("a", "boolean"): 1}
+
+
 def test_profile_matches_a_plain_walk(spark, sf001):
     texts = [r[0] for r in duckdb.connect().execute(
         f"SELECT payload FROM '{sf001}/interaction_events.parquet'").fetchall()]

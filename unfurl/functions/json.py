@@ -43,3 +43,10 @@ def is_json_text(c: Column | str) -> Column:
     opens = t.rlike(r"^\s*[\[{]")
     n = F.json_array_length(F.concat(F.lit("["), t, F.lit(",0]")))
     return F.coalesce(opens & (n == 2), F.lit(False))
+
+
+def is_json_value(c: Column | str) -> Column:
+    """True when text, white space around allowed, is exactly one JSON value of
+    any kind: object, array, string, number, boolean or null."""
+    n = F.json_array_length(F.concat(F.lit("["), _col(c), F.lit(",0]")))
+    return F.coalesce(n == 2, F.lit(False))
