@@ -218,7 +218,7 @@ def split_token_from_tables(spark: SparkSession, root: str) -> DataFrame:
 # Landed files to their first JSON document: the whole text when it is one
 # valid document, else its first line when that is (a compact document
 # followed by another one).
-_FIRST_DOCUMENT_SQL = """
+FIRST_DOCUMENT_SQL = """
   SELECT file_path, landed_at,
          CASE WHEN json_valid(content) THEN content
               WHEN json_valid(split_part(ltrim(content, ' ' || chr(9) || chr(10) || chr(13)), chr(10), 1))
@@ -229,7 +229,7 @@ _FIRST_DOCUMENT_SQL = """
 
 LANDED_PACKAGES_SQL = f"""
   SELECT d.file_path, d.landed_at, json_extract_string(d.doc, '$.name') AS doc_name, p.e AS e
-  FROM ({_FIRST_DOCUMENT_SQL}) d,
+  FROM ({FIRST_DOCUMENT_SQL}) d,
        unnest(json_extract(d.doc, '$.packages[*]')) AS p(e)
   WHERE d.doc IS NOT NULL AND json_type(d.doc) = 'OBJECT'
 """

@@ -19,8 +19,10 @@ from unfurl.functions.json import is_json_text, starts_with_object
 from unfurl.functions.variant import varray, vtext
 from unfurl.operators.graph import bipartite_components
 from unfurl.operators.relational import union_distinct
-from unfurl.plans.sbom import conformed_packages, document_packages, package_fields, sbom_dependencies_merged
-from unfurl.sources.landing import SBOM_DOCUMENT, parse_first_object, is_readable, readable_documents
+from unfurl.plans.sbom import (CONFORMED_PACKAGES_SQL, DOCUMENT_PACKAGES_SQL, FIRST_DOCUMENT_SQL,
+                               MERGED_DEPENDENCIES_SQL, conformed_packages, document_packages, package_fields,
+                               sbom_dependencies_merged)
+from unfurl.sources.landing import SBOM_DOCUMENT, is_readable, parse_first_object, readable_documents
 from unfurl.sources.tables import append_table, read_table, table_exists
 
 
@@ -337,8 +339,6 @@ def repository_components_from_tables(spark: SparkSession, root: str) -> DataFra
 
 # ---------------------------------------------------------------- DuckDB statements of the results
 
-from unfurl.plans.sbom import (CONFORMED_PACKAGES_SQL, DOCUMENT_PACKAGES_SQL,
-                               LANDED_PACKAGES_SQL, MERGED_DEPENDENCIES_SQL, _FIRST_DOCUMENT_SQL)
 
 LICENSE_COMPLIANCE_SQL = """
 SELECT name AS repository_full_name, count(*) AS n_documents,
@@ -425,14 +425,14 @@ SELECT file_path, landed_at,
        CASE WHEN json_type(doc, '$.packages') = 'ARRAY' THEN json_array_length(doc, '$.packages') END::INTEGER AS package_count,
        doc IS NULL AS corrupt
 FROM (SELECT file_path, landed_at, CASE WHEN json_type(doc) = 'OBJECT' THEN doc END AS doc
-      FROM ({_FIRST_DOCUMENT_SQL}) f) t
+      FROM ({FIRST_DOCUMENT_SQL}) f) t
 """
 
 MONTH_FOLDER_FILES_SQL = f"""
 SELECT file_path, json_extract_string(doc, '$.name') AS name,
        CASE WHEN json_type(doc, '$.packages') = 'ARRAY'
             THEN list_transform(json_extract(doc, '$.packages[*]'), lambda e: json_extract_string(e, '$.name')) END AS package_names
-FROM ({_FIRST_DOCUMENT_SQL}) f
+FROM ({FIRST_DOCUMENT_SQL}) f
 WHERE doc IS NOT NULL AND json_type(doc) = 'OBJECT'
   AND regexp_full_match(file_path, 'stage/[^/]+/[^/]+/202503/[^/]+[.]json')
 """

@@ -26,10 +26,10 @@ from pyspark.errors import AnalysisException
 
 from unfurl.operators.keys import assign_dense_keys, assign_sparse_ids
 from unfurl.operators.lineage import materialize
-from unfurl.operators.relational import (add_fingerprint, distinct_domain, join_on_fingerprint,
-                                         max_key, new_rows, new_values, orphan_rows)
-from unfurl.plans.sbom import (DEFAULT_AS_OF, document_packages, sbom_dependencies,
-                               sbom_dependencies_merged)
+from unfurl.operators.relational import (add_fingerprint, distinct_domain, join_on_fingerprint, max_key,
+                                         new_rows, orphan_rows)
+from unfurl.plans.sbom import (DEFAULT_AS_OF, DOCUMENT_PACKAGES_SQL, MERGED_DEPENDENCIES_SQL,
+                               document_packages, sbom_dependencies, sbom_dependencies_merged)
 from unfurl.functions.text import split_token
 from unfurl.sources.tables import (append_table, create_table_if_absent, overwrite_partition,
                                    query_view, read_table, scan_table, write_parquet_table)
@@ -307,7 +307,6 @@ def read_dimension(spark: SparkSession, table: str) -> DataFrame:
 
 # ---------------------------------------------------------------- DuckDB statements of the results
 
-from unfurl.plans.sbom import DOCUMENT_PACKAGES_SQL, MERGED_DEPENDENCIES_SQL
 
 MAX_KEYS_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, coalesce(max({k}), 0) AS max_key FROM {t}"
