@@ -183,3 +183,10 @@ def test_read_multi_line_files(spark, tmp_path):
     df = read_json_inferred(spark, str(tmp_path), fraction=1.0, multi_line=True)
     assert sorted(r.name for r in df.collect()) == ["r0", "r1", "r2"]
     assert df.schema["packages"].dataType.simpleString() == "array<struct<name:string>>"
+
+
+def test_sampled_read_falls_back_to_all_rows(spark):
+    events = spark.createDataFrame([(7, '{"data": [{"a": 1}]}')], "event_seq long, payload string") \
+        .withColumn("received_at", F.current_timestamp())
+    out = cs.read_inferred(events, fraction=0.0).collect()
+    assert out[0].data[0].a == 1
