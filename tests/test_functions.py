@@ -39,6 +39,7 @@ def test_clean_name(name, clean):
 
 
 def test_json_text_rules(spark):
+    # made-up texts for the test, some deliberately broken
     cases = [('{"a": 1}', True), ('  [1, 2] \n', True), ("[1] and [2]", False), ('{"a":1} xx', False),
              ('{"a":', False), ("plain text", False), ('"str"', False), ("42", False),
              ('{"a":1}{"b":2}', False), ('{"a":1}]', False), ("", False), (None, False)]

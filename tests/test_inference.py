@@ -132,6 +132,7 @@ def test_schema_folds_wide_objects_into_maps(spark):
 
 
 def test_typed_read_keeps_bad_text(spark):
+    # made-up payloads for the test, one not JSON and one with trailing text
     events = spark.createDataFrame(
         [(1, '{"data": [{"a": 1}]}'), (2, "not json"), (3, '{"data": [{"a": 2}]} tail')],
         "event_seq long, payload string").withColumn("received_at", F.current_timestamp())
@@ -151,6 +152,7 @@ def test_decode_json_strings(spark):
 
 
 def test_json_lines_reader_keeps_bad_lines(spark, tmp_path):
+    # made-up lines for the test; the second is deliberately truncated
     from pyspark.sql.types import LongType, StructField, StructType
     from unfurl.sources.landing import read_json_lines
     path = tmp_path / "lines.json"

@@ -15,6 +15,7 @@ def _write_chunks(spark, base, rows, schema, chunks, start=0):
 
 
 def test_dependency_stream_survives_a_restart(spark, database, tmp_path):
+    # made-up landed files for the test; "{broken" is deliberately unreadable
     texts = [json.dumps(DOC_A), json.dumps(DOC_B), "{broken", json.dumps(DOC_C), json.dumps(DOC_A)]
     rows = [(f"stage/{i}.json", LANDED, t) for i, t in enumerate(texts)]
     schema = "file_path string, landed_at timestamp, content string"

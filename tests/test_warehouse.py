@@ -93,6 +93,7 @@ def test_append_matches_columns_by_name(spark, database):
 
 
 def test_quarantine_keeps_bad_files_once(spark, database):
+    # made-up file contents for the test: empty, truncated and with trailing text
     files = landed(spark, [json.dumps(DOC_B), "", '{"name": "x"', json.dumps(DOC_C) + " trailing"])
     good = quarantine_files(files, f"{database}.quarantine")
     assert good.count() == 1
