@@ -192,3 +192,10 @@ def test_sampled_read_falls_back_to_all_rows(spark):
         .withColumn("received_at", F.current_timestamp())
     out = cs.read_inferred(events, fraction=0.0).collect()
     assert out[0].data[0].a == 1
+
+
+def test_sparse_keyed_objects_fold_into_maps(spark):
+    docs = ['{"id": %d, "attrs": {"a%d": "x", "b%d": "y"}, "fixed": {"p": 1, "q": 2}}' % (i, i, i) for i in range(40)]
+    df = spark.createDataFrame([(d,) for d in docs], "t string").select(F.parse_json("t").alias("v"))
+    schema = inference.infer_schema(df, "v")
+    assert schema.simpleString() == "struct<attrs:map<string,string>,fixed:struct<p:bigint,q:bigint>,id:bigint>"
