@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from unfurl.functions.text import split_token
 from unfurl.functions.variant import varray, vget, vnumber
+from unfurl.operators.lineage import materialize
 from unfurl.plans.conversations import conversations, parsed
 from unfurl.plans.sbom import document_packages
 from unfurl.sources.tables import read_table
@@ -129,7 +130,7 @@ def fit_call_quality(features: DataFrame) -> PipelineModel:
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features"),
-        LogisticRegression(maxIter=100, regParam=0.01),
+        LogisticRegression(maxIter=30, regParam=0.01, tol=1e-4),
     ])
     return pipeline.fit(labelled)
 
@@ -141,7 +142,13 @@ def score_call_quality(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 
 def call_quality_risk(events: DataFrame) -> DataFrame:
-    features = conversation_features(events).cache()
+    """``p_low`` for every conversation, from a model fitted on those with a score.
+
+    The features are checkpointed once: fitting reads them on every solver
+    iteration, and the checkpoint keeps the partitioning adaptive execution
+    chose for them.
+    """
+    features = materialize(conversation_features(events))
     return score_call_quality(fit_call_quality(features), features)
 
 
