@@ -71,12 +71,11 @@ def bipartite_components(edges: DataFrame, left: str, right: str, left_nodes: Da
     while True:
         right_labels = e.join(labels, "l").groupBy("r").agg(F.min("label").alias("rl"))
         pulled = e.join(right_labels, "r").groupBy("l").agg(F.min("rl").alias("pl"))
-        new = labels.join(pulled, "l", "left").select(
-            "l", F.least(F.col("label"), F.coalesce(F.col("pl"), F.col("label"))).alias("label"))
-        new = materialize(new)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "l") \
-            .where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
+        # the round marks the labels it lowers, so the stop test reads the checkpoint only
+        new = materialize(labels.join(pulled, "l", "left").select(
+            "l", F.least(F.col("label"), F.coalesce(F.col("pl"), F.col("label"))).alias("label"),
+            (F.col("pl") < F.col("label")).alias("lowered")))
+        labels = new.select("l", "label")
+        if new.where(F.col("lowered")).limit(1).count() == 0:
             break
     return labels.select(F.col("l").alias(left), F.col("label").alias("component"))
