@@ -44,12 +44,9 @@ DIMENSIONS = {
     "license": ("dim_license", "license_id", "license_name", "license"),
 }
 
+# Fact table: repository_id, manager_id, library_id, license_id (bigint),
+# version (string), partitioned by day_stamp (yyyyMMdd text).
 FACT_TABLE = "fact_dependency"
-FACT_SCHEMA = StructType([
-    StructField("repository_id", LongType()), StructField("manager_id", LongType()),
-    StructField("library_id", LongType()), StructField("license_id", LongType()),
-    StructField("version", StringType()), StructField("day_stamp", StringType()),
-])
 
 
 def dimension_schema(key: str, name: str) -> StructType:

@@ -1,9 +1,9 @@
 """Structured Streaming versions of the incremental jobs.
 
 Every sink is a ``foreachBatch`` writer that is safe to replay: rows are
-written into a partition named after the micro-batch id with dynamic
-partition overwrite, so a batch that runs again after a failure replaces
-its own output instead of adding to it. Progress lives in the query's
+written into the table partition named after the micro-batch id with
+``INSERT OVERWRITE ... PARTITION``, so a batch that runs again after a
+failure replaces its own output instead of adding to it. Progress lives in the query's
 checkpoint location, so a stopped stream resumes where it stopped.
 """
 
