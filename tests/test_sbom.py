@@ -84,3 +84,24 @@ def test_many_splits_are_not_spread_again(spark):
     many = spark.range(100).repartition(spark.sparkContext.defaultParallelism + 4)
     assert spread(many) is many
     assert spread(spark.range(100).coalesce(1)).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
+def test_merged_rows_over_frames_with_different_schemas(spark):
+    # made-up documents for the test; the second frame has no license field and a numeric version
+    a = spark.createDataFrame([DOC_A], SBOM_DOCUMENT)
+    b = spark.createDataFrame([("acme/api", [("pip:flask", 3)])],
+                              "name string, packages array<struct<name: string, versionInfo: int>>")
+    out = sorted(map(tuple, sbom.sbom_dependencies_merged_frames([a, b]).collect()), key=repr)
+    assert ("3", None, "api", "pip", "flask") in out and len(out) == 5
+    import pytest
+    with pytest.raises(ValueError):
+        sbom.sbom_dependencies_merged_frames([])
+
+
+def test_flatten_json_files(spark, tmp_path):
+    from unfurl.plans.json_files import flatten_json_files
+    for i, doc in enumerate([DOC_A, DOC_B]):
+        (tmp_path / f"d{i}.json").write_text(json.dumps(doc, indent=2))
+    flat = flatten_json_files(spark, str(tmp_path), multi_line=True, fraction=1.0)
+    assert {"name", "packages_name", "packages_versionInfo"} <= set(flat.columns)
+    assert flat.count() == len(DOC_A["packages"]) + len(DOC_B["packages"])

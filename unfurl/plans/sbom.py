@@ -113,6 +113,44 @@ def sbom_dependencies_merged(documents: DataFrame) -> DataFrame:
     return dependency_columns(tuples)
 
 
+def conform_documents(documents: DataFrame, fields=ALL_PACKAGE_FIELDS) -> DataFrame:
+    """``name`` and ``packages`` with a fixed element struct of string ``fields``.
+
+    Documents read file by file get whatever schema their own content
+    implies: a field no package carries is missing, and a number may be
+    typed as one. Absent fields become typed NULLs and present ones are
+    cast to text, so frames from different sources union by name.
+    """
+    element = documents.schema["packages"].dataType.elementType \
+        if "packages" in documents.columns else None
+    present = set(element.fieldNames()) if element is not None else set()
+
+    def fixed(p):
+        return F.struct(*[(p[f].cast("string") if f in present else F.lit(None).cast("string")).alias(f)
+                          for f in fields])
+
+    packages = F.transform("packages", fixed) if element is not None \
+        else F.lit(None).cast(f"array<struct<{','.join(f + ':string' for f in fields)}>>")
+    name = F.col("name").cast("string") if "name" in documents.columns else F.lit(None).cast("string")
+    return documents.select(name.alias("name"), packages.alias("packages"))
+
+
+def sbom_dependencies_merged_frames(frames: list[DataFrame]) -> DataFrame:
+    """Merged dependency rows over document frames whose schemas differ.
+
+    Each frame is conformed to the same package fields, the frames are
+    unioned by name, and the distinct tuples are taken once over the union.
+    """
+    if not frames:
+        raise ValueError("no document frames given")
+    fields = ("name", "versionInfo", "licenseConcluded")
+    conformed = [conform_documents(f, fields) for f in frames]
+    union = conformed[0]
+    for f in conformed[1:]:
+        union = union.unionByName(f)
+    return sbom_dependencies_merged(union)
+
+
 def split_package_names(documents: DataFrame) -> DataFrame:
     """Distinct package names with their manager, library and the text after the first ':'."""
     names = document_packages(documents, ("name",)).select(F.col("name").alias("package_name")) \
