@@ -72,3 +72,9 @@ def test_hash_sample_ignores_partitioning(spark):
     import hashlib
     want = {i for i in range(5000) if int(hashlib.md5(str(i).encode()).hexdigest()[:8], 16) < 429496730}
     assert a == want
+
+
+def test_dense_keys_plan_has_no_global_window(spark):
+    df = spark.range(100).select(F.col("id").cast("string").alias("name"))
+    plan = assign_dense_keys(df, "name", "key")._jdf.queryExecution().executedPlan().toString()
+    assert "row_number" not in plan and "PythonUDF" not in plan

@@ -1,4 +1,5 @@
 import pytest
+from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
 from unfurl.operators import nested
@@ -93,3 +94,20 @@ def test_flatten_plan_has_no_shuffle(spark, sf001):
     snaps = spark.read.parquet(f"{sf001}/metric_snapshots.parquet")
     plan = nested.flatten(snaps)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.lists(st.integers(0, 9), max_size=3)), min_size=1, max_size=4),
+       st.lists(st.one_of(st.none(), st.lists(st.text("ab", max_size=2), max_size=3)), min_size=1, max_size=4),
+       st.lists(st.one_of(st.none(), st.dictionaries(st.text("kx", min_size=1, max_size=2), st.integers(0, 3),
+                                                     max_size=3)), min_size=1, max_size=4))
+def test_flatten_row_count_is_the_product_of_siblings(spark, a, b, m):
+    n = min(len(a), len(b), len(m))
+    rows = [(i, a[i], b[i], m[i]) for i in range(n)]
+    df = spark.createDataFrame(rows, "id int, a array<int>, b array<string>, m map<string,int>")
+    flat = nested.flatten(df)
+    assert not nested.has_nested(flat)
+    want = sum(max(1, len(a[i] or [])) * max(1, len(b[i] or [])) * max(1, len(m[i] or {})) for i in range(n))
+    assert flat.count() == want
+    assert flat.select("id").distinct().count() == n
