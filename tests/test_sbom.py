@@ -105,3 +105,13 @@ def test_flatten_json_files(spark, tmp_path):
     flat = flatten_json_files(spark, str(tmp_path), multi_line=True, fraction=1.0)
     assert {"name", "packages_name", "packages_versionInfo"} <= set(flat.columns)
     assert flat.count() == len(DOC_A["packages"]) + len(DOC_B["packages"])
+
+
+def test_command_line_writes_dependencies(spark, tmp_path):
+    from unfurl.__main__ import main
+    files = landed(spark, [json.dumps(DOC_A), json.dumps(DOC_B)])
+    files.write.parquet(str(tmp_path / "landing"))
+    main(["dependencies", "--landing", str(tmp_path / "landing"), "--as-of", "2025-06-30",
+          "--output", str(tmp_path / "out")])
+    out = spark.read.parquet(str(tmp_path / "out"))
+    assert out.count() == 6 and out.select("period").distinct().first()[0] == 202506
