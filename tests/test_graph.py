@@ -59,3 +59,13 @@ def test_components_match_union_find(spark):
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     got = {r.repo: (r.component, r.size) for r in comp.join(sizes, "component").collect()}
     assert got == want
+
+
+def test_long_chain_of_repositories(spark):
+    # repositories r000 - r199 linked in a line through one shared package per neighbour pair
+    repos = [f"r{i:03d}" for i in range(200)]
+    edges = [(repos[i], f"p{i}") for i in range(199)] + [(repos[i + 1], f"p{i}") for i in range(199)]
+    e = spark.createDataFrame(edges, "repo string, pkg string")
+    left = spark.createDataFrame([(r,) for r in reversed(repos)], "repo string")
+    got = {r.repo: r.component for r in bipartite_components(e, "repo", "pkg", left).collect()}
+    assert got == {r: "r000" for r in repos}

@@ -59,9 +59,12 @@ def bipartite_components(edges: DataFrame, left: str, right: str, left_nodes: Da
     ``edges`` holds ``(left, right)`` pairs; ``left_nodes`` lists every left
     node, with or without edges. Each round gives every right node the
     smallest label among its left neighbours and every left node the
-    smallest label among its right neighbours and itself; rounds stop when
-    no label changes. Group-wise minimums are partial aggregations, so a
-    right node linked to most left nodes costs one row per task.
+    smallest label among its right neighbours and itself, then lets every
+    left node take the label of its label (pointer jumping), so a long chain
+    needs about log2 of its length in rounds rather than its length.
+    Rounds stop when no label changes. Group-wise minimums are partial
+    aggregations, so a right node linked to most left nodes costs one row
+    per task.
 
     Returns ``(left, component)`` for every left node.
     """
@@ -71,10 +74,15 @@ def bipartite_components(edges: DataFrame, left: str, right: str, left_nodes: Da
     while True:
         right_labels = e.join(labels, "l").groupBy("r").agg(F.min("label").alias("rl"))
         pulled = e.join(right_labels, "r").groupBy("l").agg(F.min("rl").alias("pl"))
+        propagated = labels.join(pulled, "l", "left").select(
+            "l", "label", F.least(F.col("label"), F.coalesce(F.col("pl"), F.col("label"))).alias("p"))
+        # shortcut: a node also takes the label of its label, so chains halve every round
+        hop = propagated.select(F.col("l").alias("via"), F.col("p").alias("via_label"))
+        jumped = propagated.join(hop, propagated["p"] == hop["via"], "left").select(
+            "l", "label", F.least(F.col("p"), F.coalesce(F.col("via_label"), F.col("p"))).alias("new"))
         # the round marks the labels it lowers, so the stop test reads the checkpoint only
-        new = materialize(labels.join(pulled, "l", "left").select(
-            "l", F.least(F.col("label"), F.coalesce(F.col("pl"), F.col("label"))).alias("label"),
-            (F.col("pl") < F.col("label")).alias("lowered")))
+        new = materialize(jumped.select("l", F.col("new").alias("label"),
+                                        (F.col("new") < F.col("label")).alias("lowered")))
         labels = new.select("l", "label")
         if new.where(F.col("lowered")).limit(1).count() == 0:
             break
