@@ -25,9 +25,10 @@ def _events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def payload_key(payload: str = "payload"):
-    """SHA-256 of the payload text: equal keys mean byte-equal payloads, and
-    the 32-byte key is what crosses the shuffle instead of the text."""
-    return F.sha2(F.col(payload), 256)
+    """SHA-256 digest of the payload text (32 bytes): equal keys mean
+    byte-equal payloads, and the digest is what crosses the shuffle instead
+    of the text."""
+    return F.unhex(F.sha2(F.col(payload), 256))
 
 
 def first_deliveries(events: DataFrame, keep_payload: bool = False) -> DataFrame:

@@ -182,7 +182,7 @@ def duplicate_files(files: DataFrame) -> DataFrame:
     32-byte key instead of the file; the reported key is the MD5.
     """
     f = files.where(~F.col("content").rlike(r"^\s*$"))
-    g = f.groupBy(F.sha2("content", 256).alias("k")).agg(
+    g = f.groupBy(F.unhex(F.sha2("content", 256)).alias("k")).agg(
         F.any_value(F.md5("content")).alias("content_md5"),
         F.count(F.lit(1)).alias("n_rows"),
         F.countDistinct("file_path").alias("n_paths"),
