@@ -23,6 +23,7 @@ def _landed(spark: SparkSession, path: str, tree: bool):
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run one job."""
     parser = argparse.ArgumentParser(prog="unfurl")
     sub = parser.add_subparsers(dest="command", required=True)
 

@@ -58,10 +58,12 @@ def _temp(df: DataFrame, base: str) -> str:
 
 
 def is_nested(dt: DataType) -> bool:
+    """True for struct, array and map types."""
     return isinstance(dt, (StructType, ArrayType, MapType))
 
 
 def has_nested(df: DataFrame, exclude: tuple[str, ...] = ()) -> bool:
+    """True when any column outside ``exclude`` is nested."""
     return any(is_nested(f.dataType) for f in df.schema.fields if f.name not in exclude)
 
 

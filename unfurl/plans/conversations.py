@@ -205,50 +205,62 @@ def duration_quantiles(durations: DataFrame, accuracy: int = 10_000) -> DataFram
 # ---------------------------------------------------------------- jobs over a table folder
 
 def dedupe_events_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    """First delivery of each distinct payload, with its delivery count."""
     return dedupe_events(_events(spark, root))
 
 
 def session_rows_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    """One row per participant session, redeliveries included."""
     return session_rows(_events(spark, root))
 
 
 def metric_rows_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    """One typed row per session metric of each distinct payload."""
     return metric_rows(_events(spark, root))
 
 
 def conversation_durations_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Start, end and duration of each conversation."""
     return conversation_durations(_events(spark, root))
 
 
 def agent_talk_time_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Talk time and conversation count per agent user."""
     return agent_talk_time(metric_rows(_events(spark, root)))
 
 
 def call_quality_daily_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Daily count, mean and minimum of conversation quality scores."""
     return call_quality_daily(_events(spark, root))
 
 
 def conference_start_kinds_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Kind of each conversation's conference start value."""
     return conference_start_kinds(_events(spark, root))
 
 
 def conference_start_looks_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Conference start texts flagged by the loose timestamp rule."""
     return conference_start_looks(_events(spark, root))
 
 
 def payload_validity_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each message payload is one JSON object or array."""
     return payload_validity(_events(spark, root))
 
 
 def decoded_flows_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Session flow strings holding JSON, decoded to columns."""
     return decoded_flows(_events(spark, root))
 
 
 def topic_lines_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Messages read as JSON Lines: conversation counts or the corrupt text."""
     return topic_lines(_events(spark, root))
 
 
 def duration_quantiles_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate daily median, 90th and 99th percentile durations."""
     return duration_quantiles(conversation_durations(_events(spark, root)))
 
 
@@ -429,6 +441,7 @@ def segment_rows(events: DataFrame) -> DataFrame:
 
 
 def segment_rows_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    """One row per session segment with its UTC start, end and length."""
     return segment_rows(_events(spark, root))
 
 

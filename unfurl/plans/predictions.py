@@ -78,6 +78,7 @@ def suggest_licenses(documents: DataFrame) -> DataFrame:
 
 
 def suggest_licenses_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    """A suggested license for every package listed without one."""
     return suggest_licenses(read_table(spark, root, "sbom_documents"))
 
 
@@ -153,4 +154,5 @@ def call_quality_risk(events: DataFrame) -> DataFrame:
 
 
 def call_quality_risk_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Risk of poor call quality for every conversation."""
     return call_quality_risk(read_table(spark, root, "interaction_events"))

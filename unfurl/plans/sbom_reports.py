@@ -267,59 +267,73 @@ def heavy_packages(documents: DataFrame, share: float = 0.01) -> DataFrame:
 # ---------------------------------------------------------------- jobs over a table folder
 
 def license_compliance_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Dependency, unlicensed and GPL-family counts per repository."""
     return license_compliance(_docs(spark, root))
 
 
 def library_version_spread_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Versions and repositories per (manager, library)."""
     return library_version_spread(sbom_dependencies_merged(_docs(spark, root)))
 
 
 def top_packages_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 packages listed by the most repositories."""
     return top_packages_by_repositories(_docs(spark, root), 20)
 
 
 def latest_documents_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Each repository's most recent SBOM document."""
     return latest_documents(_docs(spark, root))
 
 
 def current_dependencies_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Each repository's dependencies from its latest SBOM."""
     return current_dependencies(_docs(spark, root))
 
 
 def dependency_changes_from_tables(spark: SparkSession, root: str, before: str = "202503",
                                    after: str = "202504") -> DataFrame:
+    """Packages added and removed per repository between two months."""
     return dependency_changes(_docs(spark, root), before, after)
 
 
 def late_files_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Files that landed after the month of their folder."""
     return late_files(_files(spark, root))
 
 
 def duplicate_files_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    """File contents that landed more than once."""
     return duplicate_files(_files(spark, root))
 
 
 def file_problems_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Landed files that are not one readable JSON document, with the reason."""
     return file_problems(_files(spark, root))
 
 
 def landing_tree_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed file with document name, package count and a corrupt flag."""
     return landing_tree(_files(spark, root))
 
 
 def month_folder_files_from_tables(spark: SparkSession, root: str, month: str = "202503") -> DataFrame:
+    """Readable files of one month folder with their package names."""
     return month_folder_files(_files(spark, root), month)
 
 
 def package_tuples_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct package tuples from parsed documents and landed files."""
     return package_tuples(_docs(spark, root), _files(spark, root))
 
 
 def approx_libraries_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct packages per repository."""
     return approx_libraries_per_repository(_docs(spark, root))
 
 
 def heavy_packages_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Packages holding more than 1% of all listings."""
     return heavy_packages(_docs(spark, root))
 
 
@@ -334,6 +348,7 @@ def repository_components(documents: DataFrame) -> DataFrame:
 
 
 def repository_components_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Repositories grouped by the libraries they share."""
     return repository_components(_docs(spark, root))
 
 
@@ -499,11 +514,13 @@ def stale_repositories(documents: DataFrame, as_of, months: int = 3) -> DataFram
 
 
 def license_spellings_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    """License spellings with their canonical spelling and use count."""
     return license_spellings(_docs(spark, root))
 
 
 def stale_repositories_from_tables(spark: SparkSession, root: str, as_of: str = "2025-06-30",
                                    months: int = 3) -> DataFrame:
+    """Repositories whose latest SBOM is ``months`` or more behind ``as_of``."""
     return stale_repositories(_docs(spark, root), as_of, months)
 
 

@@ -51,6 +51,7 @@ def host_cost_daily(snapshots: DataFrame) -> DataFrame:
 
 
 def host_cost_daily_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshot count and cost per host and UTC day."""
     return host_cost_daily(_snapshots(spark, root))
 
 

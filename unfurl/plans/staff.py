@@ -37,10 +37,12 @@ def reporting_chain(staff: DataFrame) -> DataFrame:
 
 
 def department_headcount_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Headcount and mean salary per department, orphans in one extra row."""
     return department_headcount(read_table(spark, root, "staff"), read_table(spark, root, "departments"))
 
 
 def reporting_chain_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Top superior and depth of every employee."""
     return reporting_chain(read_table(spark, root, "staff"))
 
 

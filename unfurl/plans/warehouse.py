@@ -50,6 +50,7 @@ FACT_TABLE = "fact_dependency"
 
 
 def dimension_schema(key: str, name: str) -> StructType:
+    """Schema of a dimension table: bigint key and string name."""
     return StructType([StructField(key, LongType()), StructField(name, StringType())])
 
 

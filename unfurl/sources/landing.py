@@ -44,6 +44,7 @@ LANDED_FILE = StructType([
 
 
 def with_corrupt_column(schema: StructType) -> StructType:
+    """``schema`` plus a string ``_corrupt_record`` field."""
     if CORRUPT in schema.fieldNames():
         return schema
     return StructType(schema.fields + [StructField(CORRUPT, StringType())])

@@ -19,6 +19,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def table_exists(spark: SparkSession, name: str) -> bool:
+    """True when the catalog holds ``name``."""
     return spark.catalog.tableExists(name)
 
 

@@ -125,5 +125,6 @@ def stream_hourly_counts(events: DataFrame, table: str, checkpoint: str,
 
 
 def library_max_key(spark: SparkSession, database: str | None) -> int:
+    """Highest stored key of the library dimension; 0 when missing."""
     table, key, _, _ = DIMENSIONS["library"]
     return stored_max_key(spark, f"{database}.{table}" if database else table, key)
