@@ -55,12 +55,19 @@ def brute_profile(texts):
     return dict(counts)
 
 
-def _types(spark, docs, rule="widen"):
+def _profile(spark, docs):
     df = spark.createDataFrame([(d,) for d in docs], "t string").select(F.parse_json("t").alias("v"))
-    prof = inference.profile_json(df, "v")
+    return inference.profile_json(df, "v")
+
+
+def _merged(prof, rule):
     return {r.path: r.type for r in inference.typed_paths(inference.merge_kinds(prof, rule)).collect()}
 
 
+def _types(spark, docs, rule="widen"):
+    return _merged(_profile(spark, docs), rule)
+
+
 @pytest.mark.parametrize("values,widen,strict", [
     (["true"], "boolean", "boolean"),
     (["null"], "string", "string"),
@@ -75,9 +82,9 @@ def _types(spark, docs, rule="widen"):
     (["2.0"], "double", "double"),
 ])
 def test_merge_rules(spark, values, widen, strict):
-    docs = ['{"f": %s}' % v for v in values]
-    assert _types(spark, docs)["f"] == widen
-    assert _types(spark, docs, "strict")["f"] == strict
+    prof = _profile(spark, ['{"f": %s}' % v for v in values])
+    assert _merged(prof, "widen")["f"] == widen
+    assert _merged(prof, "strict")["f"] == strict
 
 
 def test_arrays_of_objects_keep_every_field(spark):
