@@ -51,3 +51,13 @@ def test_call_quality_on_held_out_conversations(spark, sf001):
     assert auc >= 0.6
     assert logloss(pdf.p_low) <= logloss([base] * len(pdf))
     assert all(0.0 <= p <= 1.0 for p in pdf.p_low)
+
+
+def test_call_quality_without_any_score(spark):
+    # made-up payloads for the test: conversations without a quality score
+    events = spark.createDataFrame(
+        [(1, '{"data": [{"conversation_id": "c1", "participants": []}]}'),
+         (2, '{"data": [{"conversation_id": "c2"}]}')], "event_seq long, payload string") \
+        .withColumn("received_at", F.current_timestamp()).withColumn("topic", F.lit("t"))
+    rows = predictions.call_quality_risk(events).collect()
+    assert sorted((r.conversation_id, r.p_low) for r in rows) == [("c1", 0.5), ("c2", 0.5)]

@@ -150,6 +150,9 @@ def call_quality_risk(events: DataFrame) -> DataFrame:
     chose for them.
     """
     features = materialize(conversation_features(events))
+    if features.where(F.col("mos").isNotNull()).limit(1).count() == 0:
+        # nothing to learn from: every conversation gets the uninformative 0.5
+        return features.select("conversation_id", F.lit(0.5).alias("p_low"))
     return score_call_quality(fit_call_quality(features), features)
 
 
