@@ -55,6 +55,7 @@ CASES = [
     (sr.license_spellings_from_tables, sr.LICENSE_SPELLINGS_SQL),
     (sr.stale_repositories_from_tables, sr.STALE_REPOSITORIES_SQL),
     (cv.segment_rows_from_tables, cv.SEGMENT_ROWS_SQL),
+    (sr.dependency_timeline_from_tables, sr.DEPENDENCY_TIMELINE_SQL),
     (st.department_headcount_from_tables, st.DEPARTMENT_HEADCOUNT_SQL),
     (st.reporting_chain_from_tables, st.REPORTING_CHAIN_SQL),
 ]

@@ -541,3 +541,35 @@ SELECT repository_full_name, created_at AS latest_created_at, months_since FROM
   FROM ({_LATEST_SQL}) l WHERE created_at IS NOT NULL) t
 WHERE months_since >= 3
 """
+
+
+def dependency_timeline(documents: DataFrame) -> DataFrame:
+    """Per (repository, package): the first and last UTC month a document of
+    the repository listed the package, and in how many distinct months.
+
+    Self-references, NULL names and documents without ``created_at`` are
+    left out; only the package-name leaf of the package list is read.
+    """
+    docs = documents.where(F.col("name").isNotNull() & F.col("created_at").isNotNull())
+    rows = docs.select(F.col("name").alias("repository_full_name"), utc_period("created_at").alias("month"),
+                       F.explode("packages.name").alias("package_name")) \
+        .where(F.col("package_name").isNotNull() & (F.col("package_name") != F.col("repository_full_name")))
+    return rows.groupBy("repository_full_name", "package_name").agg(
+        F.min("month").alias("first_month"), F.max("month").alias("last_month"),
+        F.countDistinct("month").alias("n_months"))
+
+
+def dependency_timeline_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    """First and last month each repository listed each package."""
+    return dependency_timeline(_docs(spark, root))
+
+
+DEPENDENCY_TIMELINE_SQL = """
+SELECT d.name AS repository_full_name, p.name AS package_name,
+       min(strftime(d.created_at AT TIME ZONE 'UTC', '%Y%m')) AS first_month,
+       max(strftime(d.created_at AT TIME ZONE 'UTC', '%Y%m')) AS last_month,
+       count(DISTINCT strftime(d.created_at AT TIME ZONE 'UTC', '%Y%m')) AS n_months
+FROM sbom_documents d, unnest(d.packages) AS u(p)
+WHERE d.name IS NOT NULL AND d.created_at IS NOT NULL AND p.name IS NOT NULL AND p.name <> d.name
+GROUP BY 1, 2
+"""
