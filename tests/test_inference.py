@@ -206,3 +206,35 @@ def test_sparse_keyed_objects_fold_into_maps(spark):
     df = spark.createDataFrame([(d,) for d in docs], "t string").select(F.parse_json("t").alias("v"))
     schema = inference.infer_schema(df, "v")
     assert schema.simpleString() == "struct<attrs:map<string,string>,fixed:struct<p:bigint,q:bigint>,id:bigint>"
+
+
+def test_schema_drift_matches_a_plain_walk(spark, sf001):
+    rows = duckdb.connect().execute(
+        f"SELECT event_seq, (received_at AT TIME ZONE 'UTC')::date, payload FROM '{sf001}/interaction_events.parquet'"
+    ).fetchall()
+    seen = {}
+
+    def walk(v, path, acc):
+        if v is not None:
+            acc.add(path)
+        if isinstance(v, dict):
+            for k, x in v.items():
+                walk(x, (path + "." if path else "") + k, acc)
+        elif isinstance(v, list):
+            for x in v:
+                walk(x, path + "[]", acc)
+
+    for seq, day, text in rows:
+        try:
+            v = json.loads(text)
+        except ValueError:
+            continue
+        paths = set()
+        walk(v, "", paths)
+        for p in paths:
+            seen.setdefault(p, []).append((day, seq))
+    want = {p: (min(d for d, _ in xs), max(d for d, _ in xs), len({d for d, _ in xs}), len({s for _, s in xs}))
+            for p, xs in seen.items()}
+    got = {r.path: (r.first_seen, r.last_seen, r.n_days, r.n_rows)
+           for r in cs.schema_drift_from_tables(spark, sf001).collect()}
+    assert got == want
