@@ -238,3 +238,44 @@ def test_schema_drift_matches_a_plain_walk(spark, sf001):
     got = {r.path: (r.first_seen, r.last_seen, r.n_days, r.n_rows)
            for r in cs.schema_drift_from_tables(spark, sf001).collect()}
     assert got == want
+
+
+def _merge_by_hand(profile, rule):
+    """Both merge rules applied in plain Python to a ``{(path, kind): n}`` profile."""
+    kinds = {}
+    for (path, kind) in profile:
+        kinds.setdefault(path, set()).add(kind)
+    name = {"null": "string", "long": "bigint"}
+    out = {}
+    for path, ks in kinds.items():
+        if rule == "strict":
+            out[path] = name.get(next(iter(ks)), next(iter(ks))) if len(ks) == 1 else "string"
+            continue
+        k = ks - {"null"}
+        if not k:
+            t = "string"
+        elif k == {"array"}:
+            t = "array" if any(p == path + "[]" for p in kinds) else "array<string>"
+        elif len(k) == 1:
+            t = name.get(next(iter(k)), next(iter(k)))
+        elif k <= {"long", "double"}:
+            t = "double"
+        else:
+            t = "string"
+        out[path] = t
+    if rule == "widen":
+        collapsed = [p for p, ks in kinds.items() if out[p] == "string" and ks & {"struct", "array"}]
+        for p in list(out):
+            if any(p != c and (p.startswith(c + ".") or p.startswith(c + "[]") or (c == "" and p)) for c in collapsed):
+                del out[p]
+    return out
+
+
+@pytest.mark.parametrize("rule", ["widen", "strict"])
+def test_merged_types_match_plain_rules(spark, sf001, rule):
+    texts = [r[0] for r in duckdb.connect().execute(
+        f"SELECT payload FROM '{sf001}/interaction_events.parquet'").fetchall()]
+    want = _merge_by_hand(brute_profile(texts), rule)
+    job = cs.path_types_from_tables if rule == "widen" else cs.strict_path_types_from_tables
+    got = {r.path: r.type for r in job(spark, sf001).collect()}
+    assert got == want
