@@ -240,9 +240,14 @@ def package_tuples(documents: DataFrame, files: DataFrame) -> DataFrame:
     return union_distinct([a, b])
 
 
-def approx_libraries_per_repository(documents: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_libraries_per_repository(documents: DataFrame, rsd: float = 0.02) -> DataFrame:
     """HyperLogLog++ estimate of distinct packages per repository (relative
-    standard deviation ``rsd``); repositories without packages give 0."""
+    standard deviation ``rsd``); repositories without packages give 0.
+
+    At 0.02 each group's sketch holds 4,096 registers (about 3 KB), and
+    even a five-sigma error stays within 10%; a smaller ``rsd`` multiplies
+    the aggregation state across millions of repositories.
+    """
     rows = documents.where(F.col("name").isNotNull()) \
         .select("name", F.explode_outer("packages.name").alias("p"))
     pkg = F.when(F.col("p") != F.col("name"), F.col("p"))
