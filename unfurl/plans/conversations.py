@@ -192,9 +192,11 @@ def topic_lines(events: DataFrame) -> DataFrame:
     )
 
 
-def duration_quantiles(durations: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def duration_quantiles(durations: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Per UTC start day: conversation count and approximate 50/90/99th
-    percentile durations (each an observed value; rank error below 1/accuracy)."""
+    percentile durations (each an observed value; rank error below
+    1/accuracy of the day's count, so 0.1% by default, ten times inside a
+    1% tolerance, with a per-day sketch of about a thousand entries)."""
     d = durations.where(F.col("duration_seconds").isNotNull()) \
         .select(utc_date("conversation_start").alias("day"), "duration_seconds")
     q = F.percentile_approx("duration_seconds", [0.5, 0.9, 0.99], accuracy)
