@@ -12,8 +12,8 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     Parsing JSON text is CPU-bound; an input stored as one large Parquet row
     group is read by a single task, so its rows are redistributed before the
     parse. A large input already has many splits and is left untouched, so
-    no shuffle is added at scale. The partition count is read from the plan,
-    without running a job.
+    no shuffle is added at scale. Meant for freshly read inputs: for a scan
+    the partition count comes from planning alone, without running a job.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
