@@ -24,11 +24,14 @@ from unfurl.functions.dates import period_of, utc_period
 from unfurl.functions.text import split_token, text_after_first
 from unfurl.operators.columns import conform_columns
 from unfurl.operators.relational import distinct_domain, hash_sample, limit_rows
-from unfurl.sources.landing import SBOM_DOCUMENT, readable_documents
+from unfurl.sources.landing import SBOM_DOCUMENT, readable_documents, sbom_schema
 from unfurl.sources.tables import read_table
 
 DEFAULT_AS_OF = _dt.date(2025, 6, 30)
 
+# The package fields a dependency row needs.
+DEPENDENCY_DOCUMENT = sbom_schema(("name", "versionInfo", "licenseConcluded"))
+
 DEPENDENCY_COLUMNS = ["version", "license", "repository", "manager", "library"]
 
 # Package fields, as found in SBOM files, and the names the warehouse uses.
@@ -66,9 +69,9 @@ def dependency_columns(packages: DataFrame, doc_name: str = "doc_name") -> DataF
     )
 
 
-def landed_packages(landed: DataFrame) -> DataFrame:
+def landed_packages(landed: DataFrame, schema=SBOM_DOCUMENT) -> DataFrame:
     """Package rows of every readable landed SBOM file, repeats included."""
-    docs = readable_documents(landed, SBOM_DOCUMENT)
+    docs = readable_documents(landed, schema)
     return docs.select("file_path", "landed_at", F.col("doc.name").alias("doc_name"),
                        F.inline("doc.packages"))
 
@@ -79,7 +82,7 @@ def sbom_dependencies(landed: DataFrame, as_of=DEFAULT_AS_OF, period_format: str
     Each landed row is one file and counts as often as it occurs;
     unreadable files give no rows and do not stop the job.
     """
-    pk = drop_self_references(landed_packages(landed), "name", "doc_name")
+    pk = drop_self_references(landed_packages(landed, DEPENDENCY_DOCUMENT), "name", "doc_name")
     return dependency_columns(pk).withColumn("period", period_of(as_of, period_format))
 
 

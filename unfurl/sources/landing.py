@@ -36,6 +36,15 @@ SBOM_DOCUMENT = StructType([
     StructField("packages", ArrayType(SBOM_PACKAGE)),
 ])
 
+
+def sbom_schema(fields: tuple[str, ...]) -> StructType:
+    """The SBOM document schema with only the chosen package fields; the
+    parser skips every other key without building its value."""
+    return StructType([
+        StructField("name", StringType()),
+        StructField("packages", ArrayType(StructType([f for f in SBOM_PACKAGE.fields if f.name in fields]))),
+    ])
+
 LANDED_FILE = StructType([
     StructField("file_path", StringType()),
     StructField("landed_at", StringType()),
