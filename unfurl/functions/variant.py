@@ -7,10 +7,6 @@ from pyspark.sql import functions as F
 
 from unfurl.functions.json import is_real_timestamp
 
-# Kinds a JSON value is classified into.
-KINDS = ("null", "boolean", "long", "double", "timestamp", "string", "array", "struct")
-
-
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

@@ -32,12 +32,6 @@ def new_rows(left: DataFrame, right: DataFrame, name: str = FINGERPRINT) -> Data
     return left.join(right.select(name), name, "left_anti").drop(name)
 
 
-def new_values(left: DataFrame, right: DataFrame, left_col: str, right_col: str) -> DataFrame:
-    """Left rows whose ``left_col`` equals no ``right_col``, NULL matching NULL only."""
-    r = right.select(F.col(right_col).alias("_right_key"))
-    return left.join(r, left[left_col].eqNullSafe(r["_right_key"]), "left_anti")
-
-
 def orphan_rows(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                 key_type: str = "bigint") -> DataFrame:
     """Left rows whose text key, read as ``key_type``, matches no right key.

@@ -27,13 +27,14 @@ from unfurl.operators.relational import distinct_domain, hash_sample, limit_rows
 from unfurl.sources.landing import SBOM_DOCUMENT, readable_documents, sbom_schema
 from unfurl.sources.tables import read_table
 
+# Run day used by the table-folder jobs when none is given: the monthly run
+# of June 2025 (period 202506, fact day stamp 20250630). Pass ``as_of`` for
+# any other run.
 DEFAULT_AS_OF = _dt.date(2025, 6, 30)
 
 # The package fields a dependency row needs.
 DEPENDENCY_DOCUMENT = sbom_schema(("name", "versionInfo", "licenseConcluded"))
 
-DEPENDENCY_COLUMNS = ["version", "license", "repository", "manager", "library"]
-
 # Package fields, as found in SBOM files, and the names the warehouse uses.
 PACKAGE_COLUMNS = [
     ("name", "library_name", "string"),

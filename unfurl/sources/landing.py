@@ -45,13 +45,6 @@ def sbom_schema(fields: tuple[str, ...]) -> StructType:
         StructField("packages", ArrayType(StructType([f for f in SBOM_PACKAGE.fields if f.name in fields]))),
     ])
 
-LANDED_FILE = StructType([
-    StructField("file_path", StringType()),
-    StructField("landed_at", StringType()),
-    StructField("content", StringType()),
-])
-
-
 def with_corrupt_column(schema: StructType) -> StructType:
     """``schema`` plus a string ``_corrupt_record`` field."""
     if CORRUPT in schema.fieldNames():
