@@ -69,3 +69,22 @@ def con(sf001):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_statement(spark, sf001, con, job, sql):
     assert_same(job(spark, sf001), con, sql)
+
+
+@pytest.fixture(scope="module")
+def odd_root(data_root):
+    import os
+    root = os.path.join(data_root, "odd")
+    if not os.path.isdir(root):
+        pytest.skip("no odd tables next to the scale folders")
+    return root
+
+
+@pytest.fixture(scope="module")
+def odd_con(odd_root):
+    return duck(odd_root)
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_statement_on_odd_rows(spark, odd_root, odd_con, job, sql):
+    assert_same(job(spark, odd_root), odd_con, sql)
