@@ -7,11 +7,15 @@ to the driver to decide whether to stop.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from unfurl.operators.lineage import materialize
 
+log = logging.getLogger(__name__)
+
 
 def chain_tops(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     """Top ancestor and depth of every node by following ``parent`` links.
@@ -36,10 +40,13 @@ def chain_tops(nodes: DataFrame, node: str, parent: str) -> DataFrame:
         F.col("p").isNull().alias("done"))
     state = materialize(state)
     limit = state.count()
+    rounds = 0
     while True:
         open_rows = state.where(~F.col("done") & (F.col("dist") <= limit))
         if open_rows.limit(1).count() == 0:
+            log.info("chain tops resolved after %d rounds", rounds)
             break
+        rounds += 1
         hop = state.select(F.col("n").alias("h_n"), F.col("cur").alias("h_cur"),
                            F.col("dist").alias("h_dist"), F.col("done").alias("h_done"))
         moved = open_rows.join(hop, open_rows["cur"] == hop["h_n"], "inner").select(
@@ -71,6 +78,7 @@ def bipartite_components(edges: DataFrame, left: str, right: str, left_nodes: Da
     e = materialize(edges.select(F.col(left).alias("l"), F.col(right).alias("r")).distinct())
     labels = materialize(left_nodes.select(F.col(left).alias("l")).distinct()
                          .withColumn("label", F.col("l")))
+    rounds = 0
     while True:
         right_labels = e.join(labels, "l").groupBy("r").agg(F.min("label").alias("rl"))
         pulled = e.join(right_labels, "r").groupBy("l").agg(F.min("rl").alias("pl"))
@@ -84,6 +92,8 @@ def bipartite_components(edges: DataFrame, left: str, right: str, left_nodes: Da
         new = materialize(jumped.select("l", F.col("new").alias("label"),
                                         (F.col("new") < F.col("label")).alias("lowered")))
         labels = new.select("l", "label")
+        rounds += 1
         if new.where(F.col("lowered")).limit(1).count() == 0:
+            log.info("components stable after %d rounds", rounds)
             break
     return labels.select(F.col("l").alias(left), F.col("label").alias("component"))
