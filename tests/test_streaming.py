@@ -77,3 +77,26 @@ def test_hourly_counts(spark, database, tmp_path):
     got = sorted((r.window_start.hour, r.n_messages, r.n_invalid, r.n_retry)
                  for r in spark.table(f"{database}.hours").collect())
     assert got == [(5, 3, 2, 1), (7, 1, 0, 0)]
+
+
+def test_library_stream_adds_each_name_once_across_restarts(spark, database, tmp_path):
+    # made-up landed files for the test; the second batch repeats a library of the first
+    docs = [{"name": "acme/a", "packages": [{"name": "npm:x"}, {"name": "npm:y"}]},
+            {"name": "acme/b", "packages": [{"name": "npm:y"}, {"name": "pip:z"}, {"name": "deb"}]}]
+    rows = [(f"stage/{i}.json", LANDED, json.dumps(d)) for i, d in enumerate(docs)]
+    schema = "file_path string, landed_at timestamp, content string"
+    spark.createDataFrame([(5, "x")], "library_id long, library_name string") \
+        .write.saveAsTable(f"{database}.dim_library")
+    base = str(tmp_path)
+
+    def stream():
+        return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{base}/in/*")
+
+    _write_chunks(spark, base, rows, schema, [[0]])
+    jobs.stream_library_dimension(stream(), database, f"{base}/ckpt").awaitTermination()
+    _write_chunks(spark, base, rows, schema, [[1]], start=1)
+    jobs.stream_library_dimension(stream(), database, f"{base}/ckpt").awaitTermination()
+    jobs.stream_library_dimension(stream(), database, f"{base}/ckpt").awaitTermination()
+    added = jobs.library_rows_after(spark, f"{database}.dim_library", "library_id", 5).collect()
+    assert sorted(map(repr, (r.library_name for r in added))) == sorted(map(repr, ["y", "z", None]))
+    assert sorted(r.library_id for r in added) == [6, 7, 8]
