@@ -106,3 +106,11 @@ def test_max_key_of_empty_frame(spark):
     from unfurl.operators.relational import max_key
     empty = scan_table(spark, "nowhere.dim", warehouse.dimension_schema("k", "n"))
     assert max_key(empty, "k").first()[0] == 0
+
+
+def test_refresh_logs_its_start_and_finish(spark, database, files, caplog):
+    import logging
+    with caplog.at_level(logging.INFO, logger="unfurl.plans.warehouse"):
+        warehouse.refresh_warehouse(files, database).collect()
+    messages = [r.getMessage() for r in caplog.records]
+    assert any("started" in m for m in messages) and any("finished" in m for m in messages)
