@@ -100,3 +100,15 @@ def test_library_stream_adds_each_name_once_across_restarts(spark, database, tmp
     added = jobs.library_rows_after(spark, f"{database}.dim_library", "library_id", 5).collect()
     assert sorted(map(repr, (r.library_name for r in added))) == sorted(map(repr, ["y", "z", None]))
     assert sorted(r.library_id for r in added) == [6, 7, 8]
+
+
+def test_landing_tree_stream(spark, database, tmp_path):
+    # made-up SBOM files for the test, one of them in a sub-folder
+    from unfurl.sources.landing import stream_landing_tree
+    (tmp_path / "landing" / "org").mkdir(parents=True)
+    (tmp_path / "landing" / "org" / "a.json").write_text(json.dumps(DOC_A, indent=2))
+    (tmp_path / "landing" / "b.json").write_text(json.dumps(DOC_B))
+    files = stream_landing_tree(spark, str(tmp_path / "landing"))
+    jobs.stream_sbom_dependencies(files, f"{database}.deps", f"{database}.bad", str(tmp_path / "ckpt")).awaitTermination()
+    got = jobs.dependency_rows(spark, f"{database}.deps").collect()
+    assert len(got) == 6 and {r.repository for r in got} == {"shop", "api"}

@@ -14,7 +14,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import (ArrayType, BinaryType, LongType, StringType, StructField, StructType,
+                               TimestampType)
 
 from unfurl.functions.json import starts_with_object
 from unfurl.operators.parallel import spread
@@ -126,3 +127,25 @@ def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataF
             .option("mode", "PERMISSIVE")
             .option("columnNameOfCorruptRecord", CORRUPT)
             .json(path))
+
+
+# The fixed schema of Spark's binaryFile source.
+BINARY_FILE = StructType([
+    StructField("path", StringType()),
+    StructField("modificationTime", TimestampType()),
+    StructField("length", LongType()),
+    StructField("content", BinaryType()),
+])
+
+
+def stream_landing_tree(spark: SparkSession, root: str, glob: str = "*.json",
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Files landing under ``root`` as a stream of landed-file rows
+    ``(file_path, landed_at, content)``, for the streaming jobs."""
+    reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE)
+              .option("recursiveFileLookup", "true").option("pathGlobFilter", glob))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.load(root).select(F.col("path").alias("file_path"),
+                                    F.col("modificationTime").alias("landed_at"),
+                                    F.decode(F.col("content"), "UTF-8").alias("content"))
