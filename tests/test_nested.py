@@ -111,3 +111,17 @@ def test_flatten_row_count_is_the_product_of_siblings(spark, a, b, m):
     want = sum(max(1, len(a[i] or [])) * max(1, len(b[i] or [])) * max(1, len(m[i] or {})) for i in range(n))
     assert flat.count() == want
     assert flat.select("id").distinct().count() == n
+
+
+def test_names_that_collide_after_cleaning(spark):
+    df = spark.createDataFrame([(1, 2, 3)], "`a.b` int, `a_b` int, `A-B` int")
+    out = nested.flatten(df)
+    assert out.columns == ["a_b", "a_b_2", "A_B_3"]
+    assert tuple(out.first()) == (1, 2, 3)
+
+
+def test_excluded_columns_stay_nested(spark):
+    df = spark.createDataFrame([(1, [1, 2], [{"x": 1}, {"x": 2}])], "id int, a array<int>, big array<struct<x: int>>")
+    out = nested.flatten(df, exclude=("big",))
+    assert out.count() == 2
+    assert out.schema["big"].dataType.simpleString() == "array<struct<x:int>>"
