@@ -60,40 +60,48 @@ def chain_tops(nodes: DataFrame, node: str, parent: str) -> DataFrame:
         F.when(F.col("done"), F.col("dist")).alias("depth"))
 
 
+def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
+    """Smallest reachable node for every node of an undirected graph: ``(node, component)``.
+
+    Each round hooks every node below its smallest lower neighbour, follows those links to their ends by pointer
+    jumping, and replaces the nodes of all edges by these ends. Edges inside one component vanish, so the graph
+    shrinks until none is left; a chain of length n takes about log2(n) jumps, in whatever order its nodes are named.
+    Edges with a NULL end and loops link nothing; a node that has only such edges is not returned.
+    """
+    def between(x, y, source: DataFrame) -> DataFrame:
+        return materialize(source.select(F.least(x, y).alias("lo"), F.greatest(x, y).alias("hi"))
+                           .where("lo < hi").distinct())
+
+    left = between(F.col(a), F.col(b), edges.where(F.col(a).isNotNull() & F.col(b).isNotNull()))
+    labels = left.select(F.explode(F.array("lo", "hi")).alias("node")).distinct().withColumn("component", F.col("node"))
+    jumps = 0
+    while not left.isEmpty():
+        above = materialize(left.groupBy("hi").agg(F.min("lo").alias("top")).withColumn("moved", F.lit(True)))
+        while not above.where("moved").isEmpty():
+            via = above.select(F.col("hi").alias("via"), F.col("top").alias("via_top"))
+            above = materialize(above.join(via, F.col("top") == F.col("via"), "left").select(
+                "hi", F.coalesce("via_top", "top").alias("top"), F.col("via").isNotNull().alias("moved")))
+            jumps += 1
+        labels = materialize(labels.join(above, F.col("component") == F.col("hi"), "left")
+                             .select("node", F.coalesce("top", "component").alias("component")))
+        low = above.select(F.col("hi").alias("lo"), F.col("top").alias("lo_top"))
+        high = above.select("hi", F.col("top").alias("hi_top"))
+        left = between(F.coalesce("lo_top", "lo"), F.col("hi_top"), left.join(high, "hi").join(low, "lo", "left"))
+    log.info("components stable after %d jumps", jumps)
+    return labels
+
+
 def bipartite_components(edges: DataFrame, left: str, right: str, left_nodes: DataFrame) -> DataFrame:
     """Connected components of a two-sided graph, labelled by their smallest left node.
 
-    ``edges`` holds ``(left, right)`` pairs; ``left_nodes`` lists every left
-    node, with or without edges. Each round gives every right node the
-    smallest label among its left neighbours and every left node the
-    smallest label among its right neighbours and itself, then lets every
-    left node take the label of its label (pointer jumping), so a long chain
-    needs about log2 of its length in rounds rather than its length.
-    Rounds stop when no label changes. Group-wise minimums are partial
-    aggregations, so a right node linked to most left nodes costs one row
-    per task.
+    ``edges`` holds ``(left, right)`` pairs; ``left_nodes`` lists every left node, with or without edges. All left
+    nodes of a right node are linked to the smallest of them, which leaves a graph of left nodes only.
 
     Returns ``(left, component)`` for every left node.
     """
-    e = materialize(edges.select(F.col(left).alias("l"), F.col(right).alias("r")).distinct())
-    labels = materialize(left_nodes.select(F.col(left).alias("l")).distinct()
-                         .withColumn("label", F.col("l")))
-    rounds = 0
-    while True:
-        right_labels = e.join(labels, "l").groupBy("r").agg(F.min("label").alias("rl"))
-        pulled = e.join(right_labels, "r").groupBy("l").agg(F.min("rl").alias("pl"))
-        propagated = labels.join(pulled, "l", "left").select(
-            "l", "label", F.least(F.col("label"), F.coalesce(F.col("pl"), F.col("label"))).alias("p"))
-        # shortcut: a node also takes the label of its label, so chains halve every round
-        hop = propagated.select(F.col("l").alias("via"), F.col("p").alias("via_label"))
-        jumped = propagated.join(hop, propagated["p"] == hop["via"], "left").select(
-            "l", "label", F.least(F.col("p"), F.coalesce(F.col("via_label"), F.col("p"))).alias("new"))
-        # the round marks the labels it lowers, so the stop test reads the checkpoint only
-        new = materialize(jumped.select("l", F.col("new").alias("label"),
-                                        (F.col("new") < F.col("label")).alias("lowered")))
-        labels = new.select("l", "label")
-        rounds += 1
-        if new.where(F.col("lowered")).limit(1).count() == 0:
-            log.info("components stable after %d rounds", rounds)
-            break
-    return labels.select(F.col("l").alias(left), F.col("label").alias("component"))
+    pairs = materialize(edges.select(F.col(left).alias("l"), F.col(right).alias("r")).distinct())
+    linked = pairs.join(pairs.groupBy("r").agg(F.min("l").alias("first")), "r")
+    found = connected_components(linked, "l", "first")
+    nodes = left_nodes.select(F.col(left).alias("l")).distinct()
+    return nodes.join(found, nodes["l"] == found["node"], "left") \
+        .select(F.col("l").alias(left), F.coalesce("component", "l").alias("component"))
