@@ -60,7 +60,7 @@ class BloomCascade:
 
     def _claimed(self, key: Column, level: int) -> Column:
         words, hashes = self.levels[level]
-        table = F.lit(words)
+        table = F.lit(words).cast("array<bigint>")
         tests = [F.getbit(F.get(table, F.floor(p / 64).cast("int")), p % 64) == 1
                  for p in self._places(key, level, 64 * len(words), hashes)]
         return reduce(Column.__and__, tests)
