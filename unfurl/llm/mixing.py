@@ -63,11 +63,12 @@ def solve_tilts(sizes: DataFrame, sources: DataFrame, max_copies: int) -> DataFr
     """
     least = sizes.where("size > 0").groupBy("source").agg(F.min(F.col("size") / (F.col("size") + DOCUMENT_COST)).alias("g"))
     ratio = F.log(F.col("target") / F.col("source_size"))
+    full = F.col("target") >= F.col("source_size") * max_copies * (1 - TOLERANCE)  # every document as often as allowed
+    highest = F.log(F.lit(float(max_copies))) / F.col("g")
     start = sources.alias("s").join(least.alias("l"), _same("s", "l", "source")).select(
-        "s.source", "target", ratio.alias("tilt"),
+        "s.source", "target", F.when(full, highest).otherwise(ratio).alias("tilt"),
         F.when(ratio < 0, ratio / F.col("g")).otherwise(0.0).alias("low"),
-        F.when(ratio < 0, 0.0).otherwise(F.log(F.lit(float(max_copies))) / F.col("g")).alias("high"),
-        F.lit(False).alias("done"))
+        F.when(ratio < 0, 0.0).otherwise(highest).alias("high"), full.alias("done"))
     state = materialize(start)
     while state.where(~F.col("done")).limit(1).count():
         rate = _rate(F.col("tilt"), F.col("size"), max_copies)
@@ -80,7 +81,7 @@ def solve_tilts(sizes: DataFrame, sources: DataFrame, max_copies: int) -> DataFr
         low = F.when(error < 0, F.col("tilt")).otherwise(F.col("low"))
         high = F.when(error > 0, F.col("tilt")).otherwise(F.col("high"))
         step = F.col("tilt") - F.try_divide(error, F.col("slope"))
-        done = (F.abs(error) <= TOLERANCE * F.col("target")) | (high - low < 1e-12)
+        done = F.col("s.done") | (F.abs(error) <= TOLERANCE * F.col("target")) | (high - low < 1e-12)
         state = materialize(state.alias("s").join(sums.alias("t"), _same("s", "t", "source")).select(
             "s.source", "target",
             F.when(done, F.col("tilt")).when((step > low) & (step < high), step).otherwise((low + high) / 2).alias("tilt"),
