@@ -24,10 +24,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from unfurl.operators.lineage import materialize
 from unfurl.sources.tables import read_table
 
-BLOCK_CHARS = 8_000_000  # text in a block, about
+BLOCK_CHARS = 20_000_000  # text in a block, about; a new task begins a new one
+CHUNK_TEXTS = 500  # texts that are packed together
 WORD_BUCKETS = 512
 TOKENIZER = "word_bpe_49k.json"
 
@@ -91,9 +91,10 @@ def _unpack(data: bytes) -> np.ndarray:
 
 
 def _blocks(block_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows of two kinds: each text as places in its block's word list, and the list itself by bucket."""
+    """Rows of two kinds: texts as places in their block's word list, and the list itself by bucket."""
     number, chars = TaskContext.get().partitionId() << 24, 0
     places = _Places()
+    names = ["block", "bucket", "words", "places", "lengths", "rows"]
 
     def word_rows(kind: pa.DataType) -> pa.RecordBatch:
         buckets: dict[int, tuple[list[str], list[int]]] = {}
@@ -104,26 +105,26 @@ def _blocks(block_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         n = len(buckets)
         return pa.RecordBatch.from_arrays([
             pa.array([number] * n, pa.int64()), pa.array(list(buckets), pa.int32()),
-            pa.array([" ".join(w) for w, _ in buckets.values()], pa.string()),
-            pa.array([_pack(np.array(at)) for _, at in buckets.values()], pa.binary()), pa.nulls(n, kind)], names=names)
+            pa.array([zlib.compress(" ".join(w).encode(), 1) for w, _ in buckets.values()], pa.binary()),
+            pa.array([_pack(np.array(at)) for _, at in buckets.values()], pa.binary()),
+            pa.nulls(n, pa.binary()), pa.nulls(n, pa.list_(kind))], names=names)
 
-    names = ["block", "bucket", "words", "places", "row"]
     kind = None
     for batch in batches:
-        kind = batch.column(0).type
-        done = 0
-        packed = []
-        for i, text in enumerate(batch.column(1)):
+        rows, texts = batch.columns
+        kind, done, found = rows.type, 0, []
+        for i, text in enumerate(texts):
             text = text.as_py() or ""
             words = split_words(text)
-            packed.append(_pack(np.fromiter(map(places.__getitem__, words), np.uint32, len(words))))
+            found.append(np.fromiter(map(places.__getitem__, words), np.uint32, len(words)))
             chars += len(text)
-            if chars >= block_chars or i + 1 == len(batch):
-                n = len(packed)
+            if len(found) == CHUNK_TEXTS or chars >= block_chars or i + 1 == len(batch):
+                chunk = pa.ListArray.from_arrays(pa.array([0, len(found)], pa.int32()), rows.slice(done, len(found)))
+                lengths = np.fromiter(map(len, found), np.uint32, len(found))
                 yield pa.RecordBatch.from_arrays([
-                    pa.array([number] * n, pa.int64()), pa.nulls(n, pa.int32()), pa.nulls(n, pa.string()),
-                    pa.array(packed, pa.binary()), batch.column(0).slice(done, n)], names=names)
-                done, packed = i + 1, []
+                    pa.array([number], pa.int64()), pa.nulls(1, pa.int32()), pa.nulls(1, pa.binary()),
+                    pa.array([_pack(np.concatenate(found))], pa.binary()), pa.array([_pack(lengths)], pa.binary()), chunk], names=names)
+                done, found = i + 1, []
             if chars >= block_chars:
                 yield word_rows(kind)
                 places.clear()
@@ -132,6 +133,12 @@ def _blocks(block_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         yield word_rows(kind)
 
 
+def _word_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows that hold word lists."""
+    for batch in batches:
+        yield batch.filter(batch.column("bucket").is_valid()).select(["block", "bucket", "words", "places"])
+
+
 def _encode_words(definition: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Ids of the listed words. All lists with a word come to one task, which encodes it at the first."""
     encode = word_encoder(definition)
@@ -139,7 +146,7 @@ def _encode_words(definition: str, batches: Iterator[pa.RecordBatch]) -> Iterato
     for batch in batches:
         ids, lengths = [], []
         for words in batch.column("words").to_pylist():
-            words = words.split(" ")
+            words = zlib.decompress(words).decode().split(" ")
             new = [w for w in words if w not in known]
             known.update(zip(new, encode(new)))
             found = [known[w] for w in words]
@@ -155,33 +162,21 @@ def _ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
 
 
-def _put_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Ids of each text. A block's encoded words come before its texts."""
-    block, parts, table = None, [], None
-    for batch in batches:
-        rows, out = [], []
-        blocks, places = batch.column("block").to_pylist(), batch.column("places").to_pylist()
-        ids, lengths = batch.column("ids").to_pylist(), batch.column("lengths").to_pylist()
-        for i in range(len(batch)):
-            if blocks[i] != block:
-                block, parts, table = blocks[i], [], None
-            if ids[i] is not None:
-                parts.append((_unpack(places[i]), _unpack(ids[i]), _unpack(lengths[i])))
-                continue
-            if table is None:
-                at, flat, size = (np.concatenate(x) if parts else np.zeros(0, np.int64) for x in (zip(*parts) if parts else [()] * 3))
-                size = size.astype(np.int64)
-                order = np.argsort(at)
-                table = flat.astype(np.int32), (np.cumsum(size) - size)[order], size[order]
-                parts = []
-            own = _unpack(places[i])
-            rows.append(i)
-            out.append(table[0][_ragged(table[1][own], table[2][own])])
-        if rows:
-            ends = np.concatenate([[0], np.cumsum([len(x) for x in out])]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("row").take(pa.array(rows)), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(out)))],
-                names=["row", "ids"])
+def _put_back(texts: pa.Table, encoded: pa.Table) -> pa.Table:
+    """Ids of the texts of one block, given those of its words."""
+    parts = [[_unpack(x) for x in encoded.column(name).to_pylist()] for name in ("places", "ids", "lengths")]
+    place, flat, size = (np.concatenate(p) if p else np.zeros(0, np.uint32) for p in parts)
+    size, order = size.astype(np.int64), np.argsort(place)
+    start, size = (np.cumsum(size) - size)[order], size[order]
+    flat = flat.astype(np.int32)
+    done = []
+    for batch in texts.filter(pc.is_null(texts.column("bucket"))).select(["places", "lengths", "rows"]).to_batches():
+        for i, (own, lengths) in enumerate(zip(*(batch.column(k).to_pylist() for k in (0, 1)))):
+            own = _unpack(own)
+            ends = np.concatenate([[0], np.cumsum(size[own])])[np.concatenate([[0], np.cumsum(_unpack(lengths), dtype=np.int64)])]
+            ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat[_ragged(start[own], size[own])]))
+            done.append(pa.RecordBatch.from_arrays([batch.column(2).slice(i, 1).flatten(), ids], names=["row", "ids"]))
+    return pa.Table.from_batches(done, None if done else pa.schema([("row", texts.schema.field("rows").type.value_type), ("ids", pa.list_(pa.int32()))]))
 
 
 def encode_texts(docs: DataFrame, tokenizer_file: str, text: str = "text", ids: str = "ids",
@@ -197,15 +192,15 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, text: str = "text", ids:
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in (text, ids)]
     rows = docs.select(F.struct(*kept, F.lit(0).alias("_")).alias("row"), F.col(f"`{text}`").alias("text"))
     kind = rows.schema["row"].dataType.simpleString()
-    blocks = materialize(rows.mapInArrow(partial(_blocks, block_chars),
-                                         f"block long, bucket int, words string, places binary, row {kind}"))
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # small lists still take long to encode
-    encoded = blocks.where("bucket IS NOT NULL").select("block", "bucket", "words", "places").repartition(tasks, "bucket") \
+    blocks = rows.mapInArrow(partial(_blocks, block_chars), f"block long, bucket int, words binary, places binary, "
+                             f"lengths binary, rows array<{kind}>").repartition(tasks, "block")
+    # both uses of the blocks take all their columns, so that they share one exchange
+    encoded = blocks.mapInArrow(_word_lists, "block long, bucket int, words binary, places binary").repartition(tasks, "bucket") \
         .mapInArrow(partial(_encode_words, definition), "block long, places binary, ids binary, lengths binary")
-    texts = blocks.where("bucket IS NULL").select("block", "places", "row")
-    together = encoded.unionByName(texts, allowMissingColumns=True).repartition(tasks, "block") \
-        .sortWithinPartitions("block", F.col("ids").isNull())
-    return together.mapInArrow(_put_back, f"row {kind}, ids array<int>").select("row.*", F.col("ids").alias(ids)).drop("_")
+    together = blocks.groupBy("block").cogroup(encoded.groupBy("block"))
+    return together.applyInArrow(lambda texts, words: _put_back(texts, words), f"row {kind}, ids array<int>") \
+        .select("row.*", F.col("ids").alias(ids)).drop("_")
 
 
 def _pieces(definition: str) -> list[str]:
@@ -225,8 +220,8 @@ def join_pieces(encoded: DataFrame, ids: str, tables: dict[str, list[str]]) -> D
         entries = [pa.array(t, pa.large_string()) for t in tables.values()]
         space = pa.scalar(" ", pa.large_string())
         for batch in batches:
-            for start in range(0, len(batch), 500):
-                part = batch.slice(start, 500)
+            for start in range(0, len(batch), 100):
+                part = batch.slice(start, 100)
                 lists = part.column(part.num_columns - 1)
                 sizes = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
                 ends, flat = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int64()), lists.flatten()
