@@ -90,3 +90,20 @@ def test_utc_periods_ignore_session_time_zone(spark):
         assert (r.d, r.p, r.h) == ("2025-01-01", "202501", 1735700400000000)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_json_text_is_strict(spark):
+    from unfurl.functions.json import is_json_text
+    # made up for the test: near misses that lenient parsers accept
+    cases = {'{"a":1}': True, ' [1, 2] ': True, "{'a':1}": False, '{"a":"x\ny"}': False, '{"a":1},0] junk': False,
+             '{"a":1}],[0': False, '[1] and [2]': False, '{"a":1,"a":2}': False, "1": False}
+    rows = spark.createDataFrame([(k,) for k in cases], "t string")
+    assert {r["t"]: r["ok"] for r in rows.select("t", is_json_text("t").alias("ok")).collect()} == cases
+
+
+def test_timestamps_need_all_digits_of_a_second(spark):
+    from unfurl.functions.dates import parse_utc_timestamp
+    cases = {"2025-01-02 03:04:05.678000+00:00": True, "2025-01-02T03:04:05.678Z": True,
+             "2025-01-02 03:04:05.1+00:00": False, "2025-01-02T03:04:05.67Z": False}
+    rows = spark.createDataFrame([(k,) for k in cases], "t string")
+    assert {r["t"]: r["ok"] for r in rows.select("t", parse_utc_timestamp("t").isNotNull().alias("ok")).collect()} == cases

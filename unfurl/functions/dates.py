@@ -51,7 +51,8 @@ def parse_utc_timestamp(text: Column | str, formats=TIMESTAMP_FORMATS) -> Column
     """Read text in one of ``formats`` as a UTC instant; NULL for anything
     else, impossible dates and times and other offsets included."""
     t = _col(text)
-    return F.coalesce(*[F.when(t.endswith(suffix), F.try_to_timestamp(t, F.lit(f)))
+    # the parser accepts fewer digits of a second than its pattern asks for
+    return F.coalesce(*[F.when(t.endswith(suffix) & t.rlike(rf"\.[0-9]{{{f.count('S')}}}[^0-9.]"), F.try_to_timestamp(t, F.lit(f)))
                         for f, suffix in formats])
 
 

@@ -33,16 +33,15 @@ def starts_with_object(c: Column | str) -> Column:
 def is_json_text(c: Column | str) -> Column:
     """True when trimmed text is exactly one JSON object or array.
 
-    The text is wrapped as ``[text,0]``: a parser that reads the first value
-    and stops finds an array of exactly two elements only when the text is
-    one complete value with nothing after it, so ``[1] and [2]``, truncated
-    text and two documents back to back are all rejected. Bare scalars fail
-    the opening-bracket test.
+    The text must parse strictly: no single quotes, raw line breaks in strings or repeated keys. As the parser stops
+    after the first value, the text is also wrapped in two ways, ``[text,0]`` and ``[0,[text]]``, which give two
+    elements only when nothing follows the value. Bare scalars fail the opening-bracket test.
     """
     t = _col(c)
     opens = t.rlike(r"^\s*[\[{]")
-    n = F.json_array_length(F.concat(F.lit("["), t, F.lit(",0]")))
-    return F.coalesce(opens & (n == 2), F.lit(False))
+    alone = F.json_array_length(F.concat(F.lit("["), t, F.lit(",0]"))) == 2
+    inside = F.json_array_length(F.concat(F.lit("[0,["), t, F.lit("]]"))) == 2
+    return F.coalesce(opens & alone & inside & F.try_parse_json(t).isNotNull(), F.lit(False))
 
 
 def is_json_value(c: Column | str) -> Column:

@@ -62,7 +62,7 @@ def parse_first_object(content: Column | str, schema: StructType) -> Column:
     """
     c = F.col(content) if isinstance(content, str) else content
     return F.from_json(c, with_corrupt_column(schema),
-                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"})
 
 
 def is_readable(content: Column | str, parsed: Column) -> Column:
