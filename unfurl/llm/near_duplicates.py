@@ -172,11 +172,14 @@ def keep_one_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "te
     """
     same = [F.col(f"`{key}`").alias("_key"), F.xxhash64(F.col(f"`{text}`")).alias("_hash")]
     grouped = near_duplicate_groups(docs.select(*same, F.col(f"`{text}`").alias("text")), "text", percent, width)
-    first = grouped.where("group IS NOT NULL").groupBy("group") \
-        .agg(F.min(F.struct(F.col("_key").isNull().alias("last"), "_key", "_hash")).alias("first")).select("first.*")
+    counted = grouped.groupBy("group", "_key", "_hash").agg((F.count("*") > 1).alias("repeated"))
+    first = counted.where("group IS NOT NULL").groupBy("group") \
+        .agg(F.min(F.struct(F.col("_key").isNull().alias("last"), "_key", "_hash", "repeated")).alias("first")).select("first.*")
     marked = docs.select("*", *same)
     chosen = marked.alias("d").join(first.alias("f"), F.col("d._key").eqNullSafe(F.col("f._key"))
-                                    & (F.col("d._hash") == F.col("f._hash")), "left_semi").dropDuplicates(["_key", "_hash"])
+                                    & (F.col("d._hash") == F.col("f._hash"))).select("d.*", "f.repeated")
+    # only rows that repeat both key and text are shuffled again
+    chosen = chosen.where(~F.col("repeated")).unionByName(chosen.where("repeated").dropDuplicates(["_key", "_hash"])).drop("repeated")
     wordless = ~F.coalesce(F.col(f"`{text}`"), F.lit("")).rlike(r"[^ \t-\r]")
     return chosen.where(~wordless).unionByName(marked.where(wordless)).drop("_key", "_hash")
 
