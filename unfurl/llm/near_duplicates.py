@@ -1,8 +1,8 @@
 """Groups of nearly equal documents, found by signatures that close sets must share.
 
 A document is its set of word shingles. Two sets of a Jaccard similarity of at least ``t`` have sizes within a factor
-``t`` and differ in at most ``k`` elements, where ``k`` follows from their sizes. The hash domain is cut into
-``k // 2 + 1`` parts, so in one part at least the sets differ in one element or none, and that part into three pieces,
+``t`` and differ in at most ``k`` elements, where ``k`` follows from their sizes. The hash domain is cut into more than
+``k // 2`` parts, so in one part at least the sets differ in one element or none, and that part into three pieces,
 of which two are equal then. Each pair of pieces is one signature; close sets share one for certain, so that equality
 joins find every candidate. Candidates are then compared exactly.
 """
@@ -13,7 +13,6 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +23,8 @@ from unfurl.operators.lineage import materialize
 from unfurl.sources.tables import read_table
 
 TILE_SHINGLES = 400_000  # shingles of one side of a comparison, about; larger groups are compared piece by piece
+BLOCK_SIGNATURES = 1_000_000  # signatures that a task gathers before it passes them on
+CUTS = 12  # ways to cut the hash domain; hardly any set needs more than two
 _U = np.uint64
 
 
@@ -39,24 +40,38 @@ def size_bands(percent: int, size: int) -> tuple[int, int]:
 
 
 def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Signatures of one set; it shares one with every set of at least ``percent`` / 100 similarity.
+    """Signatures of one set; it shares one with every other set of at least ``percent`` / 100 similarity.
 
-    A set signs for its own band and, as the smaller partner, for the next one.
+    A set signs for its own band and, as the smaller partner, for the next one. Two empty pieces would make a signature
+    that says nothing and that many sets share, so it is left out. Spare parts make up for some of these; a set with more
+    of them signs again with the domain cut in another way, as does every set that could agree with it only there.
     """
     band, top = size_bands(percent, len(shingles))
-    spread = mixed(shingles + _U(1))
-    values = mixed(spread)
-    found = []
+    found = [np.zeros(0, _U)]
     for tag, most in ((band, top), (band + 1, (top + 1) * 100 // percent)):
         # sets A and B have |A ^ B| <= (1 - t) / (1 + t) * (|A| + |B|), and neither is larger than the band allows
-        parts = (100 - percent) * 2 * most // (100 + percent) // 2 + 1
-        piece = (spread % _U(3 * parts)).astype(np.int64)
-        sums = np.zeros(3 * parts, _U)
-        np.add.at(sums, piece, values)
-        sums = sums.reshape(parts, 3)
-        pairs = np.stack([sums[:, i] * _U(3) + sums[:, (i + 1) % 3] * _U(5) for i in range(3)], axis=1)
-        places = np.arange(3 * parts, dtype=np.uint64).reshape(parts, 3) + _U(tag << 40)
-        found.append(mixed(pairs + mixed(places + _U(1))).ravel())
+        differ = (100 - percent) * 2 * most // (100 + percent)
+        if not differ:  # sets this small are similar only when they are equal
+            found.append(mixed(mixed(shingles).sum(dtype=_U, keepdims=True) + _U(tag << 40)))
+            continue
+        spare = differ // 60
+        parts = differ // 2 + 1 + spare
+        for cut in range(CUTS):
+            spread = mixed(shingles + _U(2 * cut + 1))
+            piece = (spread % _U(3 * parts)).astype(np.int64)
+            sums = np.zeros(3 * parts, _U)
+            np.add.at(sums, piece, mixed(spread))
+            sums = sums.reshape(parts, 3)
+            filled = np.bincount(piece, minlength=3 * parts).reshape(parts, 3) > 0
+            pairs = np.stack([sums[:, i] * _U(3) + sums[:, (i + 1) % 3] * _U(5) for i in range(3)], axis=1)
+            told = np.stack([filled[:, i] | filled[:, (i + 1) % 3] for i in range(3)], axis=1)
+            enough = np.count_nonzero(~told.all(axis=1)) <= spare
+            if cut == CUTS - 1 and not enough:
+                told[:] = True
+            places = np.arange(3 * parts, dtype=np.uint64).reshape(parts, 3) + _U((tag << 40) + (cut << 36))
+            found.append(mixed(pairs + mixed(places + _U(1)))[told])
+            if enough:
+                break
     return np.concatenate(found)
 
 
@@ -64,49 +79,80 @@ def _fingerprint(shingles: np.ndarray) -> int:
     return int(mixed(np.array([mixed(shingles).sum(dtype=_U) + _U(len(shingles))], _U)).view(np.int64)[0])
 
 
-def _describe(percent: int, width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Size, set fingerprint and signatures of each text; a set that the task has met before signs no more."""
-    met: set[int] = set()
+def _describe(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Size and set fingerprint of each text."""
     for batch in batches:
-        sizes, prints, signed = [], [], []
-        for words in text_words(batch.column(batch.num_columns - 1)):
-            shingles = shingle_set(words, width)
-            sizes.append(len(shingles))
-            prints.append(_fingerprint(shingles) if len(shingles) else None)
-            new = len(shingles) and prints[-1] not in met
-            signed.append(signatures(shingles, percent).view(np.int64) if new else np.zeros(0, np.int64))
-            met.add(prints[-1])
-        ends = np.concatenate([[0], np.cumsum([len(s) for s in signed])]).astype(np.int32)
-        lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(signed) if signed else np.zeros(0, np.int64)))
+        sets = (shingle_set(words, width) for words in text_words(batch.column(batch.num_columns - 1)))
+        found = [(len(s), _fingerprint(s) if len(s) else None) for s in sets]
         yield pa.RecordBatch.from_arrays(
-            [*batch.columns[:-1], pa.array(sizes, pa.int64()), pa.array(prints, pa.int64()), lists],
-            names=[*batch.schema.names[:-1], "n_shingles", "print", "signatures"])
+            [*batch.columns[:-1], pa.array([n for n, _ in found], pa.int64()), pa.array([p for _, p in found], pa.int64())],
+            names=[*batch.schema.names[:-1], "n_shingles", "print"])
 
 
-def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links between the sets of one partition that share a signature: each to the smallest one."""
-    columns = [(b.column(0).to_numpy(), b.column(1).to_numpy()) for b in batches]
-    if not columns:
-        return
-    signature, node = (np.concatenate(c) for c in zip(*columns))
+def _meet(signature: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One set for each signature (the smallest), as a mask over the rows in order, and links from it to the others."""
     order = np.lexsort((node, signature))
     signature, node = signature[order], node[order]
     first = np.concatenate([[True], signature[1:] != signature[:-1]])
     leader = node[np.flatnonzero(first)[np.cumsum(first) - 1]]
-    links = np.unique(np.stack([leader, node], axis=1)[leader != node], axis=0)
-    yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], names=["a", "b"])
+    apart = leader != node
+    return signature[first], node[first], np.unique(np.stack([leader[apart], node[apart]], axis=1), axis=0)
 
 
-def _sets(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sets = [shingle_set(words, width).tobytes() for words in text_words(batch.column(batch.num_columns - 1))]
-        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(sets, pa.binary())],
-                                         names=[*batch.schema.names[:-1], "shingles"])
+def _sign(percent: int, width: int, tasks: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Signatures with their sets, packed by the task that they go to, and links between sets that met here already.
 
+    Of the sets that share a signature in one block only the first passes it on, so a frequent one stays small.
+    """
+    names = ["task", "signatures", "a", "b"]
+
+    def packed(signed: list[np.ndarray], prints: list[int]) -> pa.RecordBatch:
+        node = np.repeat(np.array(prints, np.int64), [len(s) for s in signed])
+        signature, node, links = _meet(np.concatenate(signed), node)
+        task = (signature % _U(tasks)).astype(np.int32)
+        order = np.lexsort((node, task))  # equal sets side by side compress well
+        ends = np.searchsorted(task[order], np.arange(tasks + 1))
+        rows = [(t, signature[own].tobytes(), node[own].tobytes(), None)
+                for t, own in enumerate(np.split(order, ends[1:-1])) if len(own)]
+        rows.append((prints[0] % tasks, None, links[:, 0].tobytes(), links[:, 1].tobytes()))
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), (pa.int32(), *[pa.binary()] * 3))], names=names)
 
-def _compare(percent: int, tile: pd.DataFrame) -> pd.DataFrame:
-    """Links that join all similar sets of one tile: for each set, the first one of its class."""
-    sets = [np.frombuffer(s, _U) for s in tile["shingles"]]
+    met: set[int] = set()
+    signed, prints, waiting = [], [], 0
+    for batch in batches:
+        for words in text_words(batch.column(0)):
+            shingles = shingle_set(words, width)
+            if not len(shingles) or (own := _fingerprint(shingles)) in met:
+                continue
+            met.add(own)
+            signed.append(signatures(shingles, percent))
+            prints.append(own)
+            waiting += len(signed[-1])
+            if waiting >= BLOCK_SIGNATURES:
+                yield packed(signed, prints)
+                signed, prints, waiting = [], [], 0
+    if waiting:
+        yield packed(signed, prints)
+
+
+def _link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between the sets of one partition that share a signature, and the links found before."""
+    signed, nodes = [], []
+    for batch in batches:
+        for signature, a, b in zip(*(batch.column(name).to_pylist() for name in ("signatures", "a", "b"))):
+            if signature is None:
+                yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(x, np.int64)) for x in (a, b)], names=["a", "b"])
+            else:
+                signed.append(np.frombuffer(signature, _U))
+                nodes.append(np.frombuffer(a, np.int64))
+    if signed:
+        links = _meet(np.concatenate(signed), np.concatenate(nodes))[2]
+        yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], names=["a", "b"])
+
+
+def _compare(percent: int, width: int, tile: pa.Table) -> pa.Table:
+    """Links that join all similar texts of one tile: for each, the first one of its class."""
+    sets = [shingle_set(words, width) for chunk in tile.column("text").chunks for words in text_words(chunk)]
     sizes = np.array([len(s) for s in sets])
     values, element = np.unique(np.concatenate(sets), return_inverse=True)
     starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
@@ -123,9 +169,9 @@ def _compare(percent: int, tile: pd.DataFrame) -> pd.DataFrame:
         joined = np.unique(owner[similar])
         if len(joined) > 1:
             owner[np.isin(owner, joined)] = joined[0]
-    nodes = tile["print"].to_numpy()
-    links = pd.DataFrame({"a": nodes[owner], "b": nodes})
-    return links[links["a"] != links["b"]]
+    nodes = tile.column("print").to_numpy()
+    linked = nodes[owner] != nodes
+    return pa.table({"a": nodes[owner][linked], "b": nodes[linked]})
 
 
 def near_duplicate_groups(docs: DataFrame, text: str = "text", percent: int = 80, width: int = 5,
@@ -141,24 +187,24 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", percent: int = 80
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in (text, "n_shingles", "group")]
     body = F.col(f"`{text}`")
     rows = docs.select(F.struct(*kept, F.lit(0).alias("_")).alias("row"), F.xxhash64(body).alias("text_hash"), body.alias("text"))
-    schema = f"row {rows.schema['row'].dataType.simpleString()}, text_hash long, n_shingles long, print long, signatures array<long>"
-    described = materialize(rows.mapInArrow(partial(_describe, percent, width), schema))
+    schema = f"row {rows.schema['row'].dataType.simpleString()}, text_hash long, n_shingles long, print long"
+    described = materialize(rows.mapInArrow(partial(_describe, width), schema))
 
-    signed = described.select(F.explode("signatures").alias("signature"), "print").repartition("signature")
-    candidates = connected_components(signed.mapInArrow(_meet, "a long, b long"), "a", "b")
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    signed = docs.select(body.alias("text")).mapInArrow(
+        partial(_sign, percent, width, tasks), "task int, signatures binary, a binary, b binary")
+    candidates = connected_components(signed.repartitionById(tasks, F.col("task")).mapInArrow(_link, "a long, b long"), "a", "b")
     # one text stands for each set that has a candidate
     chosen = described.groupBy("print").agg(F.min("text_hash").alias("text_hash"), F.first("n_shingles").alias("n")) \
         .join(candidates, F.col("print") == F.col("node")).select("print", "text_hash", "n", "component")
     chosen = materialize(chosen)
     pieces = chosen.groupBy("component").agg(F.ceil(F.sum("n") / tile_shingles).cast("int").alias("pieces"))
-    texts = docs.select(F.xxhash64(body).alias("text_hash"), body.alias("text")) \
-        .join(chosen.select("text_hash", "print"), "text_hash").select("print", "text")
-    sets = texts.mapInArrow(partial(_sets, width), "print long, shingles binary").dropDuplicates(["print"])
-    own = F.pmod(F.xxhash64("print"), F.col("pieces")).cast("int")
-    tiles = sets.join(chosen.select("print", "component").join(pieces, "component"), "print") \
-        .withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))) \
-        .select("component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "print", "shingles")
-    links = tiles.groupBy("component", "i", "j").applyInPandas(lambda tile: _compare(percent, tile), "a long, b long")
+    placed = chosen.join(pieces, "component").withColumn("own", F.pmod(F.xxhash64("print"), F.col("pieces")).cast("int"))
+    # texts are shuffled rather than their sets, which take more room
+    tiles = docs.select(F.xxhash64(body).alias("text_hash"), body.alias("text")).dropDuplicates(["text_hash"]) \
+        .join(placed, "text_hash").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))) \
+        .select("component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "print", "text")
+    links = tiles.groupBy("component", "i", "j").applyInArrow(lambda tile: _compare(percent, width, tile), "a long, b long")
     groups = connected_components(links, "a", "b")
     return described.join(groups.withColumnRenamed("component", "top"), F.col("print") == F.col("node"), "left") \
         .select("row.*", "n_shingles", F.coalesce("top", "print").alias("group")).drop("_")
