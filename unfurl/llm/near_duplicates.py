@@ -54,7 +54,7 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
         if not differ:  # sets this small are similar only when they are equal
             found.append(mixed(mixed(shingles).sum(dtype=_U, keepdims=True) + _U(tag << 40)))
             continue
-        spare = differ // 60
+        spare = differ // 16
         parts = differ // 2 + 1 + spare
         for cut in range(CUTS):
             spread = mixed(shingles + _U(2 * cut + 1))
