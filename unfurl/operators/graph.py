@@ -1,7 +1,7 @@
 """Iterative graph jobs: pointer jumping over parent links and connected components.
 
 Both loops keep their state as DataFrames, cut the lineage of each round
-with a checkpoint to the shared folder, and bring only one count per round
+with a table in the shared folder, and bring only one count per round
 to the driver to decide whether to stop.
 """
 
@@ -12,7 +12,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from unfurl.operators.lineage import materialize
+from unfurl.operators.lineage import staged
 
 log = logging.getLogger(__name__)
 
@@ -38,7 +38,7 @@ def chain_tops(nodes: DataFrame, node: str, parent: str) -> DataFrame:
         F.coalesce("p", "n").alias("cur"),
         F.when(F.col("p").isNull(), 0).otherwise(1).cast("bigint").alias("dist"),
         F.col("p").isNull().alias("done"))
-    state = materialize(state)
+    state = staged(state)
     limit = state.count()
     rounds = 0
     while True:
@@ -53,7 +53,7 @@ def chain_tops(nodes: DataFrame, node: str, parent: str) -> DataFrame:
             "n", F.col("h_cur").alias("cur"), (F.col("dist") + F.col("h_dist")).alias("dist"),
             F.col("h_done").alias("done"))
         rest = state.where(F.col("done") | (F.col("dist") > limit))
-        state = materialize(rest.unionByName(moved))
+        state = staged(rest.unionByName(moved))
     return state.select(
         F.col("n").alias(node),
         F.when(F.col("done"), F.col("cur")).alias("top"),
@@ -69,20 +69,20 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     Edges with a NULL end and loops link nothing; a node that has only such edges is not returned.
     """
     def between(x, y, source: DataFrame) -> DataFrame:
-        return materialize(source.select(F.least(x, y).alias("lo"), F.greatest(x, y).alias("hi"))
+        return staged(source.select(F.least(x, y).alias("lo"), F.greatest(x, y).alias("hi"))
                            .where("lo < hi").distinct())
 
     left = between(F.col(a), F.col(b), edges.where(F.col(a).isNotNull() & F.col(b).isNotNull()))
     labels = left.select(F.explode(F.array("lo", "hi")).alias("node")).distinct().withColumn("component", F.col("node"))
     jumps = 0
     while not left.isEmpty():
-        above = materialize(left.groupBy("hi").agg(F.min("lo").alias("top")).withColumn("moved", F.lit(True)))
+        above = staged(left.groupBy("hi").agg(F.min("lo").alias("top")).withColumn("moved", F.lit(True)))
         while not above.where("moved").isEmpty():
             via = above.select(F.col("hi").alias("via"), F.col("top").alias("via_top"))
-            above = materialize(above.join(via, F.col("top") == F.col("via"), "left").select(
+            above = staged(above.join(via, F.col("top") == F.col("via"), "left").select(
                 "hi", F.coalesce("via_top", "top").alias("top"), F.col("via").isNotNull().alias("moved")))
             jumps += 1
-        labels = materialize(labels.join(above, F.col("component") == F.col("hi"), "left")
+        labels = staged(labels.join(above, F.col("component") == F.col("hi"), "left")
                              .select("node", F.coalesce("top", "component").alias("component")))
         low = above.select(F.col("hi").alias("lo"), F.col("top").alias("lo_top"))
         high = above.select("hi", F.col("top").alias("hi_top"))
@@ -99,7 +99,7 @@ def bipartite_components(edges: DataFrame, left: str, right: str, left_nodes: Da
 
     Returns ``(left, component)`` for every left node.
     """
-    pairs = materialize(edges.select(F.col(left).alias("l"), F.col(right).alias("r")).distinct())
+    pairs = staged(edges.select(F.col(left).alias("l"), F.col(right).alias("r")).distinct())
     linked = pairs.join(pairs.groupBy("r").agg(F.min("l").alias("first")), "r")
     found = connected_components(linked, "l", "first")
     nodes = left_nodes.select(F.col(left).alias("l")).distinct()

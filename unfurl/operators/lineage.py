@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -37,3 +39,15 @@ def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the checkpoint folder and read it back with a cut lineage."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def staged(df: DataFrame) -> DataFrame:
+    """Write ``df`` as a Parquet table below the checkpoint folder and read it back.
+
+    For loops: a checkpoint keeps what the optimizer has derived about the columns, which grows with every round until
+    planning takes longer than the work. A table starts afresh, its size is known, and later steps read only the columns
+    that they need. Rows may come back in other partitions.
+    """
+    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/staged-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
