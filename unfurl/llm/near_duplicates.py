@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from unfurl.llm.shingles import mixed, shingle_set, text_words
 from unfurl.operators.graph import connected_components
-from unfurl.operators.lineage import materialize
+from unfurl.operators.lineage import staged
 from unfurl.sources.tables import read_table
 
 TILE_SHINGLES = 400_000  # shingles of one side of a comparison, about; larger groups are compared piece by piece
@@ -154,22 +154,27 @@ def _compare(percent: int, width: int, tile: pa.Table) -> pa.Table:
     """Links that join all similar texts of one tile: for each, the first one of its class."""
     sets = [shingle_set(words, width) for chunk in tile.column("text").chunks for words in text_words(chunk)]
     sizes = np.array([len(s) for s in sets])
+    order = np.argsort(-sizes, kind="stable")
+    sizes, nodes, sets = sizes[order], tile.column("print").to_numpy()[order], [sets[i] for i in order]
     values, element = np.unique(np.concatenate(sets), return_inverse=True)
-    starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
+    holder = np.repeat(np.arange(len(sets)), sizes)
+    counts = np.bincount(holder * 64 + element % 64, minlength=64 * len(sets)).reshape(-1, 64).astype(np.int32)
+    elements = np.split(element, np.cumsum(sizes)[:-1])
+    ends = np.searchsorted(-100 * sizes, -percent * sizes, side="right")  # smaller sets cannot be similar
     owner = np.arange(len(sets))
     marked = np.zeros(len(values), np.int32)
-    for i in np.argsort(-sizes, kind="stable"):
-        if (owner == owner[0]).all():
-            break
-        own = element[starts[i]:starts[i] + sizes[i]]
-        marked[own] = 1
-        shared = np.add.reduceat(marked[element], starts)
-        marked[own] = 0
-        similar = 100 * shared >= percent * (sizes + sizes[i] - shared)
-        joined = np.unique(owner[similar])
-        if len(joined) > 1:
-            owner[np.isin(owner, joined)] = joined[0]
-    nodes = tile.column("print").to_numpy()
+    for i in range(len(sets)):
+        others = i + 1 + np.flatnonzero(owner[i + 1:ends[i]] != owner[i])
+        if not len(others):
+            continue
+        # sets differ in at least as many elements as their counts do, and similar ones in few
+        apart = np.abs(counts[others] - counts[i]).sum(axis=1)
+        others = others[(100 + percent) * apart <= (100 - percent) * (sizes[others] + sizes[i])]
+        marked[elements[i]] = 1
+        shared = np.array([marked[elements[j]].sum() for j in others], np.int64)
+        marked[elements[i]] = 0
+        similar = others[100 * shared >= percent * (sizes[others] + sizes[i] - shared)]
+        owner[np.isin(owner, owner[similar])] = owner[i]
     linked = nodes[owner] != nodes
     return pa.table({"a": nodes[owner][linked], "b": nodes[linked]})
 
@@ -188,7 +193,7 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", percent: int = 80
     body = F.col(f"`{text}`")
     rows = docs.select(F.struct(*kept, F.lit(0).alias("_")).alias("row"), F.xxhash64(body).alias("text_hash"), body.alias("text"))
     schema = f"row {rows.schema['row'].dataType.simpleString()}, text_hash long, n_shingles long, print long"
-    described = materialize(rows.mapInArrow(partial(_describe, width), schema))
+    described = staged(rows.mapInArrow(partial(_describe, width), schema))
 
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     signed = docs.select(body.alias("text")).mapInArrow(
@@ -197,7 +202,7 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", percent: int = 80
     # one text stands for each set that has a candidate
     chosen = described.groupBy("print").agg(F.min("text_hash").alias("text_hash"), F.first("n_shingles").alias("n")) \
         .join(candidates, F.col("print") == F.col("node")).select("print", "text_hash", "n", "component")
-    chosen = materialize(chosen)
+    chosen = staged(chosen)
     pieces = chosen.groupBy("component").agg(F.ceil(F.sum("n") / tile_shingles).cast("int").alias("pieces"))
     placed = chosen.join(pieces, "component").withColumn("own", F.pmod(F.xxhash64("print"), F.col("pieces")).cast("int"))
     # texts are shuffled rather than their sets, which take more room
