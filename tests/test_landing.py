@@ -2,7 +2,8 @@
 
 from pyspark.sql import functions as F
 
-from unfurl.sources.landing import SBOM_DOCUMENT, parse_landed
+from unfurl.plans import sbom
+from unfurl.sources.landing import SBOM_DOCUMENT, parse_landed, readable_documents
 
 
 def test_first_document_rules(spark):
@@ -28,3 +29,19 @@ def test_numbers_keep_their_json_text(spark):
                                "content string")
     row = parse_landed(df, SBOM_DOCUMENT).select(F.col("doc.packages")[0]["versionInfo"].alias("v")).first()
     assert row.v == "2.0"
+
+
+def test_odd_package_entries_do_not_lose_the_file(spark):
+    # File contents made up for the test.
+    files = {
+        "odd": '{"name": "org/a", "packages": [{"name": "npm:x", "versionInfo": 2.0}, "odd", {"name": "pip:y"}, 7, null]}',
+        "no array": '{"name": "org/a", "packages": "none"}',
+        "single quotes": "{'name': 'org/a', 'packages': [{'name': 'npm:x'}]}",
+        "cut off": '{"name": "org/a", "packages": [{"name": "npm:x"}, "odd", {"na',
+    }
+    landed = spark.createDataFrame(list(files.items()), "file_path string, content string") \
+        .selectExpr("file_path", "timestamp'2025-01-01' AS landed_at", "content")
+    assert {r.file_path for r in readable_documents(landed).collect()} == {"odd", "no array"}
+    assert [(r.manager, r.library, r.version) for r in sbom.sbom_dependencies(landed).collect()] == [
+        ("npm", "x", "2.0"), ("pip", "y", None)]
+    assert sbom.conformed_packages(landed).count() == 5  # one row for each element

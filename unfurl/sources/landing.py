@@ -65,6 +65,26 @@ def parse_first_object(content: Column | str, schema: StructType) -> Column:
                        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"})
 
 
+def _parse_by_element(content: Column, schema: StructType) -> Column:
+    """Like ``parse_first_object``, but one value of the wrong kind does not spoil the rest.
+
+    Arrays of objects are parsed element by element: one that is no object gives a struct of NULLs, and a value that
+    is no array gives NULL. Slower, so meant for the few documents that do not fit ``schema``.
+    """
+    options = {"allowSingleQuotes": "false"}
+    nested = {f.name for f in schema if isinstance(f.dataType, ArrayType) and isinstance(f.dataType.elementType, StructType)}
+    doc = parse_first_object(content, StructType(
+        [StructField(f.name, StringType()) if f.name in nested else f for f in schema]))
+
+    def field(f: StructField) -> Column:
+        if f.name not in nested:
+            return doc[f.name]
+        elements = F.from_json(doc[f.name], ArrayType(StringType()), options)
+        return F.transform(elements, lambda e: F.from_json(e, f.dataType.elementType, options))
+
+    return F.struct(*[field(f).alias(f.name) for f in with_corrupt_column(schema)])
+
+
 def is_readable(content: Column | str, parsed: Column) -> Column:
     """True when content opens with a complete JSON object that parsed."""
     return (starts_with_object(content) & parsed.isNotNull()
@@ -73,9 +93,14 @@ def is_readable(content: Column | str, parsed: Column) -> Column:
 
 def parse_landed(landed: DataFrame, schema: StructType = SBOM_DOCUMENT,
                  content: str = "content", alias: str = "doc") -> DataFrame:
-    """Add ``doc`` (the parsed first object) and ``readable`` to a landed-file table."""
-    parsed = parse_first_object(content, schema)
-    return (landed.withColumn(alias, parsed)
+    """Add ``doc`` (the parsed first object) and ``readable`` to a landed-file table.
+
+    A complete object is readable even when some of its values do not fit ``schema``; those read as NULL.
+    """
+    doc = F.col(alias)
+    misfit = doc.getField(CORRUPT).isNotNull() & starts_with_object(content)
+    return (landed.withColumn(alias, parse_first_object(content, schema))
+                  .withColumn(alias, F.when(misfit, _parse_by_element(F.col(content), schema)).otherwise(doc))
                   .withColumn("readable", is_readable(content, F.col(alias))))
 
 
