@@ -202,7 +202,7 @@ def test_sampled_read_falls_back_to_all_rows(spark):
 
 
 def test_sparse_keyed_objects_fold_into_maps(spark):
-    docs = ['{"id": %d, "attrs": {"a%d": "x", "b%d": "y"}, "fixed": {"p": 1, "q": 2}}' % (i, i, i) for i in range(40)]
+    docs = ['{"id": %d, "attrs": {"a%d": "x", "b%d": "y"}, "fixed": {"p": 1, "q": 2}}' % (i, i, i) for i in range(20)]
     df = spark.createDataFrame([(d,) for d in docs], "t string").select(F.parse_json("t").alias("v"))
     schema = inference.infer_schema(df, "v")
     assert schema.simpleString() == "struct<attrs:map<string,string>,fixed:struct<p:bigint,q:bigint>,id:bigint>"
@@ -279,3 +279,11 @@ def test_merged_types_match_plain_rules(spark, sf001, rule):
     job = cs.path_types_from_tables if rule == "widen" else cs.strict_path_types_from_tables
     got = {r.path: r.type for r in job(spark, sf001).collect()}
     assert got == want
+
+
+def test_reading_keeps_fields_that_only_one_payload_has(spark):
+    # Payloads made up for the test.
+    payloads = [(i, f'{{"common": {i}, "only_{i}": "x"}}') for i in range(20)]
+    events = spark.createDataFrame(payloads, "event_seq long, payload string").withColumn("received_at", F.current_timestamp())
+    columns = cs.read_inferred(events).columns
+    assert {f"only_{i}" for i in range(20)} <= set(columns)

@@ -43,7 +43,7 @@ def main(argv: list[str] | None = None) -> None:
     flat.add_argument("--input", required=True)
     flat.add_argument("--output", required=True)
     flat.add_argument("--multi-line", action="store_true")
-    flat.add_argument("--fraction", type=float, default=0.1)
+    flat.add_argument("--fraction", type=float, default=1.0)
 
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(levelname)s %(message)s")

@@ -152,10 +152,10 @@ def clean_names(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(_q(c)).alias(n) for c, n in zip(df.columns, names)])
 
 
-def flatten(df: DataFrame, separator: str = "_", max_depth: int = 50, exclude: tuple[str, ...] = (),
+def flatten(df: DataFrame, separator: str = "_", max_depth: int | None = None, exclude: tuple[str, ...] = (),
             keep_positions: bool = False, clean: bool = True) -> DataFrame:
     """Flatten every nested column: structs, then arrays, then maps, repeated
-    until nothing nested is left or ``max_depth`` passes are spent.
+    until nothing nested is left or, if given, ``max_depth`` passes are spent.
 
     A pass expands any chain of structs at once, so ``max_depth`` counts
     passes, not levels. Columns named in ``exclude`` stay as they are.
@@ -163,9 +163,9 @@ def flatten(df: DataFrame, separator: str = "_", max_depth: int = 50, exclude: t
     if not isinstance(df, DataFrame):
         raise ValueError("flatten expects a DataFrame")
     out = df
-    for _ in range(max_depth):
-        if not has_nested(out, exclude):
-            break
+    passes = 0
+    while has_nested(out, exclude) and (max_depth is None or passes < max_depth):
+        passes += 1
         out = flatten_structs(out, separator, exclude)
         out = explode_arrays(out, exclude, keep_positions)
         out = explode_maps(out, exclude)

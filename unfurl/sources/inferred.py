@@ -12,14 +12,15 @@ from unfurl.operators.relational import hash_sample
 from unfurl.sources.landing import CORRUPT, with_corrupt_column
 
 
-def infer_files_schema(spark: SparkSession, path: str, fraction: float = 0.1,
+def infer_files_schema(spark: SparkSession, path: str, fraction: float = 1.0,
                        multi_line: bool = False, rule: str = "widen") -> StructType:
-    """Schema of the JSON documents under ``path``, inferred from a sample.
+    """Schema of the JSON documents under ``path``, inferred from all of them.
 
-    Documents are lines (JSON Lines) or whole files (``multi_line``). The
-    sample keeps a document when a hash of its text falls in ``fraction``,
-    so it is the same on every run; when it holds no JSON object the whole
-    input is used instead.
+    Documents are lines (JSON Lines) or whole files (``multi_line``). A
+    ``fraction`` below 1 infers from a sample instead, which misses fields
+    that occur only outside it. The sample keeps a document when a hash of
+    its text falls in ``fraction``, so it is the same on every run; when it
+    holds no JSON object the whole input is used.
     """
     text = spark.read.text(path, wholetext=multi_line)
     docs = text.where(is_json_text("value") & F.col("value").rlike(r"^\s*\{"))
@@ -27,15 +28,15 @@ def infer_files_schema(spark: SparkSession, path: str, fraction: float = 0.1,
     def schema_of(df: DataFrame):
         return infer_schema(df.select(F.try_parse_json("value").alias("v")), "v", rule)
 
-    schema = schema_of(hash_sample(docs, "value", fraction))
+    schema = schema_of(hash_sample(docs, "value", fraction) if fraction < 1 else docs)
     if not isinstance(schema, StructType) or not schema.fields:
         schema = schema_of(docs)
     return schema if isinstance(schema, StructType) else StructType([])
 
 
-def read_json_inferred(spark: SparkSession, path: str, fraction: float = 0.1,
+def read_json_inferred(spark: SparkSession, path: str, fraction: float = 1.0,
                        multi_line: bool = False) -> DataFrame:
-    """Read every JSON document under ``path`` with the sampled schema.
+    """Read every JSON document under ``path`` with the inferred schema.
 
     Values are converted while reading (text timestamps to timestamps,
     integers to bigint); a document that does not fit keeps its text in
