@@ -2,9 +2,11 @@
 
 import collections
 import re
+import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from unfurl.llm import mixing, near_duplicates, quality_rules, sharding, shingles
 
@@ -78,6 +80,15 @@ def test_shards_are_exact_and_lose_no_row(odd, spark):
         assert max(sizes) - min(sizes) <= 1
 
 
+def test_shards_hold_the_texts(spark, data_root, monkeypatch):
+    shuffle = sharding.shuffle_to_shards
+    monkeypatch.setattr(sharding, "shuffle_to_shards", lambda docs: shuffle(docs).withColumn("text", F.concat("text", F.lit("!"))))
+    root = f"{data_root}/sf0.001"
+    texts = {r["doc_id"]: (r["text"] + "!").encode() for r in spark.read.parquet(f"{root}/documents.parquet").collect() if r["text"]}
+    found = {r["doc_id"]: r for r in sharding.sharded_documents_from_tables(spark, root).collect()}
+    assert texts and all((found[i]["size"], found[i]["text_crc32"]) == (len(t) + 1, zlib.crc32(t)) for i, t in texts.items())
+
+
 def shingle_sets(texts, width):
     sets = []
     for text in texts:

@@ -92,22 +92,27 @@ def shuffle_to_shards(rows: DataFrame, shards: int = 16, seed: int = 7, block_ro
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(shard), pa.array(key)],
                                              names=[*batch.schema.names[:-1], "shard", "_key"])
 
-    schema = StructType([*rows.schema.fields, StructField("shard", IntegerType()), StructField("_key", LongType())])
     blocks = max(1, round(sum(counts.values()) / shards / block_rows))
-    dealt = placed.mapInArrow(deal, schema).withColumn("_block", F.col("_key") % blocks)
+
+    def dealt_columns(names: list[str]) -> DataFrame:
+        """The rows with these columns and where they go; a row's draws depend on its place in its partition alone."""
+        some = placed.select(*[F.col(f"`{c}`") for c in names], "_part")
+        schema = StructType([*some.schema.fields[:-1], StructField("shard", IntegerType()), StructField("_key", LongType())])
+        return some.mapInArrow(deal, schema).withColumn("_block", F.col("_key") % blocks)
+
+    dealt = dealt_columns(rows.columns)
     # a shard's order is that of its blocks, each ordered by its random keys
     inside = Window.partitionBy("shard", "_block").orderBy("_key")
     earlier = Window.partitionBy("shard").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = dealt.groupBy("shard", "_block").agg(F.count("*").alias("_n")) \
+    starts = dealt_columns([]).groupBy("shard", "_block").agg(F.count("*").alias("_n")) \
         .select("shard", "_block", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))
     return dealt.withColumn("_place", F.row_number().over(inside) - 1).join(starts, ["shard", "_block"]) \
         .select(*[F.col(f"`{c}`") for c in rows.columns], "shard", (F.col("_start") + F.col("_place")).alias("slot"))
 
 
 def sharded_documents_from_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Shard and slot of every document in ``root/documents``, with its size in bytes and the checksum of its text."""
+    """Shard and slot of every document in ``root/documents``, with the size in bytes and the checksum of the text there."""
     body = F.coalesce("text", F.lit(""))
-    docs = read_table(spark, root, "documents").select(
-        "doc_id", (F.octet_length(body) + 1).cast("bigint").alias("size"), F.crc32(body).alias("text_crc32"))
-    return shuffle_to_shards(docs).select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
-                                          F.lit(None).cast("int").alias("grown_shard"))
+    return shuffle_to_shards(read_table(spark, root, "documents")).select(
+        "doc_id", (F.octet_length(body) + 1).cast("bigint").alias("size"), F.crc32(body).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
