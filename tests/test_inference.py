@@ -7,6 +7,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from unfurl.functions.json import is_whole_timestamp
 from unfurl.operators import inference
 from unfurl.plans import conversation_schema as cs
 
@@ -287,3 +288,27 @@ def test_reading_keeps_fields_that_only_one_payload_has(spark):
     events = spark.createDataFrame(payloads, "event_seq long, payload string").withColumn("received_at", F.current_timestamp())
     columns = cs.read_inferred(events).columns
     assert {f"only_{i}" for i in range(20)} <= set(columns)
+
+
+def test_text_after_a_timestamp_loses_no_payload(spark):
+    # Payloads made up for the test; the last is deliberately not JSON.
+    payloads = ['{"at": "2025-01-02 03:04:05", "on": "2025-01-02T03:04:05.123Z"}', '{"at": "2025-01-02 03:04:05 moved"}',
+                '[{"at": 1}, {"at": 2}]', "not json"]
+    events = spark.createDataFrame(list(enumerate(payloads)), "event_seq long, payload string").withColumn("received_at", F.current_timestamp())
+    for read in (cs.read_inferred(events), cs.parse_payloads(events, cs.payload_schema(events))):
+        rows = {r.event_seq: r for r in read.collect()}
+        assert [rows[i].at for i in range(2)] == ["2025-01-02 03:04:05", "2025-01-02 03:04:05 moved"]
+        assert rows[0].on.timestamp() == 1735787045.123
+        assert [rows[i].value for i in range(4)] == [None, None, *payloads[2:]]
+    flat = {r.event_seq: (r.at, r.value) for r in cs.flatten_payloads(events).collect()}
+    assert flat == {0: ("2025-01-02 03:04:05", None), 1: ("2025-01-02 03:04:05 moved", None), 2: (None, payloads[2])}
+
+
+def test_texts_typed_as_timestamps_all_convert(spark):
+    texts = ["2025-01-02 03:04:05", "2025-01-02T03:04:05Z", "2025-01-02 03:04:05.123456+00:00", "2025-01-02 03:04:05 ", "2025-01-02 03:04:05+01",
+             "2025-01-02 03:04:05 Europe/Paris", "2025-01-02 03:04:05.1234567", "2025-01-02 03:04:05,5", "2025-01-02 03:04:05 PM"]
+    df = spark.createDataFrame([(json.dumps({"at": t}),) for t in texts], "t string")
+    rows = df.select(is_whole_timestamp(F.get_json_object("t", "$.at")).alias("whole"),
+                     F.from_json("t", "at timestamp").at.isNotNull().alias("reads")).collect()
+    assert [r.whole for r in rows[:3]] == [True] * 3 and [r.whole for r in rows[6:]] == [False] * 3
+    assert all(r.reads for r in rows if r.whole)

@@ -25,6 +25,12 @@ def is_real_timestamp(c: Column | str) -> Column:
     return is_timestamp_like(t) & F.try_to_timestamp(head, F.lit("yyyy-MM-dd HH:mm:ss")).isNotNull()
 
 
+def is_whole_timestamp(c: Column | str) -> Column:
+    """A real date and time, of which the whole text converts to a timestamp without losing a digit."""
+    t = _col(c)
+    return is_real_timestamp(t) & F.try_to_timestamp(t).isNotNull() & ~t.rlike(r"\.[0-9]{6}0*[1-9]")
+
+
 def starts_with_object(c: Column | str) -> Column:
     """True when text, after leading white space, opens a JSON object."""
     return F.coalesce(_col(c).rlike(r"^\s*\{"), F.lit(False))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,10 +35,11 @@ def vnumber(v: Column | str, path: str = "$") -> Column:
     return F.when(json_kind(x).isin("long", "double"), F.try_variant_get(x, "$", "double"))
 
 
-def json_kind(v: Column | str) -> Column:
+def json_kind(v: Column | str, is_timestamp: Callable[[Column], Column] = is_real_timestamp) -> Column:
     """Kind of a JSON value: null, boolean, long (integer literal), double
-    (fraction or exponent), timestamp (text that starts with a real date and
-    time), string, array or struct. NULL when the value is absent."""
+    (fraction or exponent), timestamp (text that ``is_timestamp`` accepts, by
+    default any that starts with a real date and time), string, array or
+    struct. NULL when the value is absent."""
     x = _col(v)
     s = F.schema_of_variant(x)
     text = F.try_variant_get(x, "$", "string")
@@ -45,7 +48,7 @@ def json_kind(v: Column | str) -> Column:
             .when(s == "BOOLEAN", "boolean")
             .when(s.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), "long")
             .when(s.isin("DOUBLE", "FLOAT") | s.startswith("DECIMAL"), "double")
-            .when(s == "STRING", F.when(is_real_timestamp(text), "timestamp").otherwise("string"))
+            .when(s == "STRING", F.when(is_timestamp(text), "timestamp").otherwise("string"))
             .when(s.startswith("ARRAY"), "array")
             .when(s.startswith("OBJECT"), "struct")
             .otherwise("string"))
