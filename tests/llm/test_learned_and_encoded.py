@@ -111,6 +111,14 @@ def test_embedding_links_match_all_pairs(spark):
     assert all((found[i]["n_links"], found[i]["component_id"], found[i]["kept"]) == (0, i, True) for i in range(900, 905))
 
 
+def test_embeddings_link_within_their_length(spark):
+    rows = [(1, [1.0, 2.0, 3.0]), (2, [1.0, 2.0, 3.1]), (3, [1.0, 2.0, 3.0, 0.0]), (4, [3.0, -1.0, 0.0]), (5, [2.0]), (6, [3.0]), (7, []), (8, [1.0] * 20),
+            (9, [1.0] * 19 + [1.1])]
+    found = embedding_duplicates.link_embeddings(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in found} == {
+        1: (1, 1), 2: (1, 1), 3: (0, 3), 4: (0, 4), 5: (1, 5), 6: (1, 5), 7: (0, 7), 8: (1, 8), 9: (1, 8)}
+
+
 def test_pipeline_stages(spark, data_root):
     import corpus_pipeline
     root = f"{data_root}/sf0.001"

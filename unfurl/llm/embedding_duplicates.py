@@ -23,7 +23,7 @@ PAIRS = 50_000  # pairs measured at a time
 
 
 def rotation(dims: int, seed: int = 3) -> np.ndarray:
-    """A random rotation of ``dims`` dimensions."""
+    """A random rotation of ``dims`` dimensions, the same on every call."""
     return np.linalg.qr(np.random.default_rng(seed).standard_normal((dims, dims)))[0]
 
 
@@ -46,7 +46,7 @@ def merge(owner: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         owner = top[owner]
 
 
-def _compare(cosine: float, turned: np.ndarray, tile: pd.DataFrame) -> pd.DataFrame:
+def _compare(cosine: float, tile: pd.DataFrame) -> pd.DataFrame:
     """Links found in one tile: their number for each vector, and the first vector of its class here.
 
     A pair that an earlier block finds too is left to that block, so each link counts once.
@@ -57,7 +57,7 @@ def _compare(cosine: float, turned: np.ndarray, tile: pd.DataFrame) -> pd.DataFr
     parts = np.minimum(np.arange(dims) // BLOCK_DIMS, max(0, dims // BLOCK_DIMS - 1))
     first = np.searchsorted(parts, np.arange(parts[-1] + 1))
     budget = (2 - 2 * cosine) * np.bincount(parts) / dims + 1e-12
-    rotated = units @ turned
+    rotated = units @ rotation(dims)
     own = rotated[:, parts == block]
     square = (own ** 2).sum(axis=1)
     piece, guest, copies = tile["piece"].to_numpy(), tile["guest"].to_numpy(), tile["copies"].to_numpy()
@@ -89,8 +89,8 @@ def link_embeddings(vectors: DataFrame, vec_id: str = "vec_id", embedding: str =
 
     Rows are linked by a cosine of at least ``cosine``. ``n_links`` counts a row's direct links, ``component_id`` is the
     smallest id within reach, and ``kept`` marks the row with that id. Equal vectors are compared once, however many rows
-    hold them. A vector that is NULL or zero, that holds a NULL or non-finite value, or that is shorter than the longest
-    links with nothing. Vectors are told apart by 64-bit hashes.
+    hold them. Vectors of different lengths are never linked. A vector that is NULL or zero, or that holds a NULL or
+    non-finite value, links with nothing. Vectors are told apart by 64-bit hashes.
 
     In vectors without any structure, near ranges in eight dimensions are wide: most pairs of rows meet in some tile, so
     the work grows with the square of the number of distinct vectors.
@@ -99,38 +99,35 @@ def link_embeddings(vectors: DataFrame, vec_id: str = "vec_id", embedding: str =
     rows = vectors.select(F.col(f"`{vec_id}`").alias("vec_id"), F.col(f"`{embedding}`").alias("vector"))
     usable = F.coalesce(F.forall(v, lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists(v, lambda x: x != 0), F.lit(False))
     named = rows.withColumn("vector", F.when(usable, v)).withColumn("node", F.when(v.isNotNull(), F.xxhash64(v)))
-    dims = named.agg(F.max(F.size("vector"))).first()[0] or 0
-    named = named.withColumn("node", F.when(F.size("vector") == max(dims, 1), F.col("node")))
     classes = materialize(named.where("node IS NOT NULL").groupBy("node").agg(
         F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min("vec_id").alias("smallest")))
     if classes.isEmpty():
         return rows.select("vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id"),
                            F.lit(True).alias("kept"))
 
-    turned = rotation(dims)
-    blocks = max(1, dims // BLOCK_DIMS)
-    reach = ((2 - 2 * cosine) * np.bincount(np.minimum(np.arange(dims) // BLOCK_DIMS, blocks - 1)) / dims) ** 0.5 + 1e-9
-
     def ranges(batches):
         """Each vector's range along the first axis of every block; one near the next range is a guest there."""
         for batch in batches:
-            x = unit_vectors(batch["vector"]) @ turned
-            for block in range(blocks):
-                place = x[:, block * BLOCK_DIMS] / (2 * reach[block])
-                home = np.floor(place).astype(int)
-                at_home = pd.DataFrame({"node": batch["node"], "block": block, "range": home, "guest": False})
-                near = home + 1 - place <= 0.5
-                yield pd.concat([at_home, at_home[near].assign(range=home[near] + 1, guest=True)])
-
-    placed = classes.select("node", "vector").mapInPandas(ranges, "node long, block int, range int, guest boolean")
+            for dims, same in batch.groupby(batch["vector"].map(len)):
+                x = unit_vectors(same["vector"]) @ rotation(dims)
+                blocks = max(1, dims // BLOCK_DIMS)
+                reach = ((2 - 2 * cosine) * np.bincount(np.minimum(np.arange(dims) // BLOCK_DIMS, blocks - 1)) / dims) ** 0.5 + 1e-9
+                for block in range(blocks):
+                    place = x[:, block * BLOCK_DIMS] / (2 * reach[block])
+                    home = np.floor(place).astype(int)
+                    at_home = pd.DataFrame({"node": same["node"], "dims": dims, "block": block, "range": home, "guest": False})
+                    near = home + 1 - place <= 0.5
+                    yield pd.concat([at_home, at_home[near].assign(range=home[near] + 1, guest=True)])
+
+    placed = classes.select("node", "vector").mapInPandas(ranges, "node long, dims int, block int, range int, guest boolean")
     placed = materialize(placed)
-    pieces = placed.groupBy("block", "range").agg(F.ceil(F.count("*") / tile_rows).cast("int").alias("pieces"))
-    tiles = placed.join(pieces, ["block", "range"]).withColumn("piece", F.pmod("node", F.col("pieces")).cast("int")) \
+    pieces = placed.groupBy("dims", "block", "range").agg(F.ceil(F.count("*") / tile_rows).cast("int").alias("pieces"))
+    tiles = placed.join(pieces, ["dims", "block", "range"]).withColumn("piece", F.pmod("node", F.col("pieces")).cast("int")) \
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))) \
         .withColumn("i", F.least("piece", "other")).withColumn("j", F.greatest("piece", "other")) \
         .join(classes.select("node", "vector", "copies"), "node")
-    found = materialize(tiles.groupBy("block", "range", "i", "j").applyInPandas(
-        lambda tile: _compare(cosine, turned, tile), "node long, links long, first long"))
+    found = materialize(tiles.groupBy("dims", "block", "range", "i", "j").applyInPandas(
+        lambda tile: _compare(cosine, tile), "node long, links long, first long"))
     groups = connected_components(found, "node", "first").withColumnRenamed("node", "member")
     linked = classes.select("node", "copies", "smallest").join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left") \
         .join(groups, F.col("node") == F.col("member"), "left").withColumn("component", F.coalesce("component", "node"))
