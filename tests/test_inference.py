@@ -131,11 +131,11 @@ def test_inference_ignores_order_and_partitioning(spark, sf001):
     assert a == b
 
 
-def test_schema_folds_wide_objects_into_maps(spark):
+def test_schema_reads_declared_objects_as_maps(spark):
     docs = ['{"id": %d, "attrs": {"k%d": {"v": %d}}, "when": "2025-01-02 03:04:05.000000+00:00"}' % (i, i, i)
             for i in range(30)]
     df = spark.createDataFrame([(d,) for d in docs], "t string").select(F.parse_json("t").alias("v"))
-    schema = inference.infer_schema(df, "v", max_fields=10)
+    schema = inference.infer_schema(df, "v", map_paths=("attrs",))
     assert schema.simpleString() == "struct<attrs:map<string,struct<v:bigint>>,id:bigint,when:timestamp>"
 
 
@@ -202,10 +202,10 @@ def test_sampled_read_falls_back_to_all_rows(spark):
     assert out[0].data[0].a == 1
 
 
-def test_sparse_keyed_objects_fold_into_maps(spark):
+def test_sparse_keyed_objects_are_maps_when_declared(spark):
     docs = ['{"id": %d, "attrs": {"a%d": "x", "b%d": "y"}, "fixed": {"p": 1, "q": 2}}' % (i, i, i) for i in range(20)]
     df = spark.createDataFrame([(d,) for d in docs], "t string").select(F.parse_json("t").alias("v"))
-    schema = inference.infer_schema(df, "v")
+    schema = inference.infer_schema(df, "v", map_paths=("attrs",))
     assert schema.simpleString() == "struct<attrs:map<string,string>,fixed:struct<p:bigint,q:bigint>,id:bigint>"
 
 
@@ -312,3 +312,22 @@ def test_texts_typed_as_timestamps_all_convert(spark):
                      F.from_json("t", "at timestamp").at.isNotNull().alias("reads")).collect()
     assert [r.whole for r in rows[:3]] == [True] * 3 and [r.whole for r in rows[6:]] == [False] * 3
     assert all(r.reads for r in rows if r.whole)
+
+
+def test_number_of_keys_does_not_decide_the_type(spark):
+    def schema_of(docs, *map_paths):
+        df = spark.createDataFrame([(json.dumps(d),) for d in docs], "t string").select(F.parse_json("t").alias("v"))
+        return inference.infer_schema(df, "v", map_paths=map_paths)
+
+    for n in (200, 201):
+        wide = [{"o": {f"k{i}": i if i else "x" for i in range(n)}}]
+        fields = schema_of(wide)["o"].dataType
+        assert len(fields) == n and fields["k0"].dataType.simpleString() == "string" and fields["k1"].dataType.simpleString() == "bigint"
+        assert schema_of(wide, "o").simpleString() == "struct<o:map<string,string>>"
+    for n in (31, 32):
+        assert len(schema_of([{"o": {f"k{i}": i}} for i in range(n)])["o"].dataType) == n
+    nested = [{"o": [{"a": {"*": 1, "b": {"x": {"y": 2}}}}, {"a": {}}]}]
+    assert schema_of(nested).simpleString() == "struct<o:array<struct<a:struct<*:bigint,b:struct<x:struct<y:bigint>>>>>>"
+    assert schema_of([{"o": {"p": {"m": {"x": 1}}, "q": {"m": {"y": 2}}}}], "o", "o{}.m").simpleString() == \
+        "struct<o:map<string,struct<m:map<string,bigint>>>>"
+    assert schema_of([{"o": {}}], "o").simpleString() == "struct<o:map<string,string>>"

@@ -44,6 +44,7 @@ def main(argv: list[str] | None = None) -> None:
     flat.add_argument("--output", required=True)
     flat.add_argument("--multi-line", action="store_true")
     flat.add_argument("--fraction", type=float, default=1.0)
+    flat.add_argument("--map-path", action="append", default=[], help="object with ids as keys, such as data[].attributes")
 
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(levelname)s %(message)s")
@@ -59,7 +60,7 @@ def main(argv: list[str] | None = None) -> None:
             .partitionBy("period").parquet(args.output)
     elif args.command == "flatten":
         from unfurl.plans.json_files import flatten_json_files
-        flatten_json_files(spark, args.input, args.multi_line, args.fraction) \
+        flatten_json_files(spark, args.input, args.multi_line, args.fraction, map_paths=tuple(args.map_path)) \
             .write.mode("overwrite").parquet(args.output)
 
 
