@@ -125,3 +125,12 @@ def test_excluded_columns_stay_nested(spark):
     out = nested.flatten(df, exclude=("big",))
     assert out.count() == 2
     assert out.schema["big"].dataType.simpleString() == "array<struct<x:int>>"
+
+
+def test_files_are_flattened_to_any_depth(spark, monkeypatch):
+    from unfurl.plans import json_files
+    depth = 52  # each array of objects takes a pass of its own
+    deep = spark.createDataFrame([], "a " + "array<struct<a:" * depth + "int" + ">>" * depth)
+    monkeypatch.setattr(json_files, "read_json_inferred", lambda *args: deep)
+    assert nested.has_nested(json_files.flatten_json_files(spark, "deep", max_depth=50))
+    assert not nested.has_nested(json_files.flatten_json_files(spark, "deep"))

@@ -9,7 +9,7 @@ from unfurl.sources.inferred import read_json_inferred
 
 
 def flatten_json_files(spark: SparkSession, path: str, multi_line: bool = False, fraction: float = 1.0,
-                       separator: str = "_", max_depth: int = 50, map_paths: tuple[str, ...] = ()) -> DataFrame:
+                       separator: str = "_", max_depth: int | None = None, map_paths: tuple[str, ...] = ()) -> DataFrame:
     """Read the JSON documents under ``path`` with a schema inferred from a
     repeatable sample, then flatten them completely.
 
