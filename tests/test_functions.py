@@ -51,7 +51,7 @@ def test_json_text_rules(spark):
 def test_json_value_rules(spark):
     from unfurl.functions.json import is_json_value
     cases = [("42", True), (' "s" ', True), ("null", True), ("[1] and [2]", False), ("1, 2", False),
-             ("", False), ("   ", False), ("heartbeat 1", False), ('{"a": [1, {}]}', True)]
+             ("", False), ("   ", False), ("heartbeat 1", False), ('{"a":1},0] junk', False), ("1],[2", False), ('{"a": [1, {}]}', True)]
     df = spark.createDataFrame(cases, "t string, want boolean")
     assert all(r.g == r.want for r in df.select(is_json_value("t").alias("g"), "want").collect())
 
@@ -96,7 +96,7 @@ def test_json_text_is_strict(spark):
     from unfurl.functions.json import is_json_text
     # made up for the test: near misses that lenient parsers accept
     cases = {'{"a":1}': True, ' [1, 2] ': True, "{'a':1}": False, '{"a":"x\ny"}': False, '{"a":1},0] junk': False,
-             '{"a":1}],[0': False, '[1] and [2]': False, '{"a":1,"a":2}': False, "1": False}
+             '{"a":1}],[0': False, '[1] and [2]': False, '{"a":1,"a":2}': True, "1": False, '{"a":NaN}': False}
     rows = spark.createDataFrame([(k,) for k in cases], "t string")
     assert {r["t"]: r["ok"] for r in rows.select("t", is_json_text("t").alias("ok")).collect()} == cases
 

@@ -1,6 +1,7 @@
 import collections
 import datetime
 import json
+import random
 import re
 
 import duckdb
@@ -331,3 +332,56 @@ def test_number_of_keys_does_not_decide_the_type(spark):
     assert schema_of([{"o": {"p": {"m": {"x": 1}}, "q": {"m": {"y": 2}}}}], "o", "o{}.m").simpleString() == \
         "struct<o:map<string,struct<m:map<string,bigint>>>>"
     assert schema_of([{"o": {}}], "o").simpleString() == "struct<o:map<string,string>>"
+
+
+def _as_texts(value, draw, root=True):
+    """The same JSON value, with some of the objects and arrays below the root as strings of their JSON."""
+    if isinstance(value, dict):
+        value = {k: _as_texts(v, draw, False) for k, v in value.items()}
+    elif isinstance(value, list):
+        value = [_as_texts(v, draw, False) for v in value]
+    else:
+        return value
+    return value if root or draw.random() < 0.5 else draw.choice(["", " \n"]) + json.dumps(value) + " "
+
+
+def test_json_inside_strings_is_decoded_at_any_depth(spark):
+    # conversation payloads that are made up for the test
+    draw = random.Random(1)
+    documents = [
+        {"data": [{"id": "a", "flow": {"steps": [{"n": 1}, {"n": 2.5, "at": "2025-01-02 03:04:05"}], "none": []}, "note": {"x": 1}, "empty": {}}]},
+        {"data": [{"id": "b", "flow": {"steps": [], "ok": True}, "note": "{cut off", "list": [[1], [2, 3]]}], "more": {"deep": {"deeper": [1, 2]}}},
+        {"data": [{"id": "[1] and [2]", "flow": None, "note": "plain"}]},
+    ]
+
+    def events(rows):
+        return spark.createDataFrame([(i, r) for i, r in enumerate(rows)], "event_seq long, payload string") \
+            .selectExpr("event_seq", "timestamp'2025-01-01' AS received_at", "payload")
+
+    plain = events([json.dumps(d) for d in documents])
+    wanted = {tuple(r) for r in cs.embedded_path_types(plain).collect()}
+    assert {("data[].flow", "struct"), ("data[].flow.steps[].n", "double"), ("data[].note", "string"), ("data[].list[][]", "bigint"),
+            ("data[].flow.none", "array<string>"), ("more.deep.deeper", "array")} <= wanted
+    assert not any(path.startswith("data[].note.") for path, _ in wanted)
+    texts = [json.dumps(_as_texts(d, draw)) for d in documents for _ in range(4)]
+    mixed = events([*texts, "not json", '{"a":1},0] junk'])
+    assert {tuple(r) for r in cs.embedded_path_types(mixed).collect()} == wanted
+    rows = {r["event_seq"]: r for r in cs.read_decoded(mixed).collect()}
+    assert len(rows) == len(texts) + 2 and rows[len(texts)]["value"] == "not json"
+    for i in range(4):
+        first, second = rows[i]["data"][0], rows[4 + i]
+        assert [(s["n"], s["at"] is not None) for s in first["flow"]["steps"]] == [(1.0, False), (2.5, True)]
+        assert json.loads(first["note"]) == {"x": 1} and second["data"][0]["note"] == "{cut off"
+        assert second["more"]["deep"]["deeper"] == [1, 2] and second["data"][0]["list"] == [[1], [2, 3]]
+        assert rows[8 + i]["data"][0]["flow"] is None and rows[8 + i]["data"][0]["id"] == "[1] and [2]"
+
+
+def test_decoded_payloads_can_be_stored(spark, sf001, database):
+    events = spark.read.parquet(f"{sf001}/interaction_events.parquet")
+    types = {r["path"]: r["type"] for r in cs.load_decoded_payloads(events, f"{database}.payloads").collect()}
+    assert types["data[].participants[].sessions[].flow.flow_id"] == "string"
+    stored = spark.table(f"{database}.payloads")
+    assert stored.count() == events.count()
+    flows = stored.selectExpr("explode(data) AS c").selectExpr("explode(c.participants) AS p").selectExpr("explode(p.sessions) AS s") \
+        .where("s.flow.flow_id IS NOT NULL").count()
+    assert flows > 0

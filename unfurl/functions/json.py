@@ -36,22 +36,23 @@ def starts_with_object(c: Column | str) -> Column:
     return F.coalesce(_col(c).rlike(r"^\s*\{"), F.lit(False))
 
 
-def is_json_text(c: Column | str) -> Column:
-    """True when trimmed text is exactly one JSON object or array.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def is_json_value(c: Column | str) -> Column:
+    """True when text, white space around allowed, is exactly one JSON value of
+    any kind: object, array, string, number, boolean or null.
 
-    The text must parse strictly: no single quotes, raw line breaks in strings or repeated keys. As the parser stops
-    after the first value, the text is also wrapped in two ways, ``[text,0]`` and ``[0,[text]]``, which give two
-    elements only when nothing follows the value. Bare scalars fail the opening-bracket test.
+    The text must be strict JSON: no single quotes or raw line breaks in strings. Keys may repeat. As the parser stops
+    after the first value, the text is wrapped in two ways, ``[text,0]`` and ``[0,[text]]``, which give two elements
+    only when nothing else stands beside the value.
     """
     t = _col(c)
-    opens = t.rlike(r"^\s*[\[{]")
-    alone = F.json_array_length(F.concat(F.lit("["), t, F.lit(",0]"))) == 2
-    inside = F.json_array_length(F.concat(F.lit("[0,["), t, F.lit("]]"))) == 2
-    return F.coalesce(opens & alone & inside & F.try_parse_json(t).isNotNull(), F.lit(False))
+    alone = F.size(F.from_json(F.concat(F.lit("["), t, F.lit(",0]")), "array<string>", _STRICT)) == 2
+    inside = F.size(F.from_json(F.concat(F.lit("[0,["), t, F.lit("]]")), "array<string>", _STRICT)) == 2
+    return F.coalesce(alone & inside, F.lit(False))
 
 
-def is_json_value(c: Column | str) -> Column:
-    """True when text, white space around allowed, is exactly one JSON value of
-    any kind: object, array, string, number, boolean or null."""
-    n = F.json_array_length(F.concat(F.lit("["), _col(c), F.lit(",0]")))
-    return F.coalesce(n == 2, F.lit(False))
+def is_json_text(c: Column | str) -> Column:
+    """True when text, white space around allowed, is exactly one JSON object or array."""
+    return F.coalesce(_col(c).rlike(r"^\s*[\[{]"), F.lit(False)) & is_json_value(c)

@@ -12,7 +12,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from unfurl.operators.lineage import staged
+from unfurl.operators.lineage import stage, staged
 
 log = logging.getLogger(__name__)
 
@@ -105,3 +105,31 @@ def bipartite_components(edges: DataFrame, left: str, right: str, left_nodes: Da
     nodes = left_nodes.select(F.col(left).alias("l")).distinct()
     return nodes.join(found, nodes["l"] == found["node"], "left") \
         .select(F.col("l").alias(left), F.coalesce("component", "l").alias("component"))
+
+
+def bipartite_distances(edges: DataFrame, left: str, right: str, start: DataFrame) -> DataFrame:
+    """Steps from the nearest start node to every left node that can be reached: ``(left, hops)``.
+
+    ``edges`` holds ``(left, right)`` pairs, ``start`` left nodes. One step leads over a common right node. The search
+    goes through the right nodes themselves, so one that many left nodes share never makes pairs of them. A round reads
+    each edge at most twice and follows every right node once; there are as many rounds as hops.
+    """
+    spark = edges.sparkSession
+    pairs = staged(edges.select(F.col(left).alias("l"), F.col(right).alias("r")).where("l IS NOT NULL AND r IS NOT NULL").distinct())
+
+    def read(paths: list[str], column: str) -> DataFrame:
+        kind = pairs.schema[column].dataType.simpleString()
+        return spark.read.schema(f"{column} {kind}" + (", hops int" if column == "l" else "")).parquet(*paths)
+
+    hops = 0
+    reached = [stage(start.select(F.col(start.columns[0]).cast(pairs.schema["l"].dataType).alias("l"), F.lit(0).alias("hops"))
+                          .where("l IS NOT NULL").distinct())]
+    passed: list[str] = []
+    while not (front := read(reached[-1:], "l")).isEmpty():
+        met = pairs.join(front, "l", "left_semi").select("r").distinct()
+        passed.append(stage(met.join(read(passed, "r"), "r", "left_anti") if passed else met))
+        hops += 1
+        found = pairs.join(read(passed[-1:], "r"), "r", "left_semi").select("l").distinct()
+        reached.append(stage(found.join(read(reached, "l"), "l", "left_anti").withColumn("hops", F.lit(hops))))
+    log.info("distances known after %d rounds", hops)
+    return read(reached, "l").withColumnRenamed("l", left)

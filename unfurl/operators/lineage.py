@@ -41,6 +41,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stage(df: DataFrame) -> str:
+    """Write ``df`` as a Parquet table below the checkpoint folder and return its path."""
+    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/staged-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return path
+
+
 def staged(df: DataFrame) -> DataFrame:
     """Write ``df`` as a Parquet table below the checkpoint folder and read it back.
 
@@ -48,6 +55,4 @@ def staged(df: DataFrame) -> DataFrame:
     planning takes longer than the work. A table starts afresh, its size is known, and later steps read only the columns
     that they need. Rows may come back in other partitions.
     """
-    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/staged-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(stage(df))

@@ -11,12 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, VariantType
+from pyspark.sql.types import StringType, StructField, StructType, VariantType
 from pyspark.sql.window import Window
 
 from unfurl.functions.dates import months_between_periods, utc_period
 from unfurl.functions.json import is_json_text, starts_with_object
-from unfurl.functions.variant import varray, vtext
+from unfurl.functions.variant import vtext
 from unfurl.operators.graph import bipartite_components
 from unfurl.operators.relational import union_distinct
 from unfurl.plans.sbom import (CONFORMED_PACKAGES_SQL, DOCUMENT_PACKAGES_SQL, FIRST_DOCUMENT_SQL,
@@ -192,7 +192,7 @@ def duplicate_files(files: DataFrame) -> DataFrame:
 
 
 # Any JSON object: the parse only has to find the first complete value.
-_ANY_OBJECT = StructType([StructField("name", VariantType()), StructField("packages", VariantType())])
+_ANY_OBJECT = StructType([StructField("name", VariantType()), StructField("packages", StringType())])
 
 
 def file_problems(files: DataFrame) -> DataFrame:
@@ -216,7 +216,7 @@ def landing_tree(files: DataFrame) -> DataFrame:
     return files.select(
         "file_path", "landed_at",
         F.when(ok, vtext(parsed["name"])).alias("doc_name"),
-        F.when(ok, F.array_size(varray(parsed["packages"]))).cast("int").alias("package_count"),
+        F.when(ok, F.json_array_length(parsed["packages"])).cast("int").alias("package_count"),
         (~ok).alias("corrupt"))
 
 

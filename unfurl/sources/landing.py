@@ -12,9 +12,11 @@ spread across tasks by size rather than one task per input file.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (ArrayType, BinaryType, LongType, StringType, StructField, StructType,
+from pyspark.sql.types import (ArrayType, BinaryType, DataType, LongType, StringType, StructField, StructType,
                                TimestampType)
 
 from unfurl.functions.json import starts_with_object
@@ -53,15 +55,34 @@ def with_corrupt_column(schema: StructType) -> StructType:
     return StructType(schema.fields + [StructField(CORRUPT, StringType())])
 
 
+def _text_fields(kind: DataType) -> set[str]:
+    """Names of the string fields at any depth."""
+    if isinstance(kind, ArrayType):
+        return _text_fields(kind.elementType)
+    if not isinstance(kind, StructType):
+        return set()
+    return {f.name for f in kind if isinstance(f.dataType, StringType)}.union(*[_text_fields(f.dataType) for f in kind])
+
+
+def quote_numbers(content: Column, fields: set[str]) -> Column:
+    """JSON text in which numbers under the named keys are strings.
+
+    The parser would read a number into a string field by its value, which makes version 1.10 version 1.1. Keys quoted
+    inside a string value have a backslash before them and are left alone.
+    """
+    names = "|".join(re.escape(f) for f in sorted(fields))
+    return F.regexp_replace(content, rf'(?<!\\)("(?:{names})"\s*:\s*)(-?[0-9][0-9.eE+-]*)', '$1"$2"') if fields else content
+
+
 def parse_first_object(content: Column | str, schema: StructType) -> Column:
     """Parse the first JSON value of ``content`` with ``schema``.
 
     Returns a struct of ``schema``'s fields plus ``_corrupt_record``; the
     struct is NULL for empty text. Absent keys read as typed NULLs, and a
-    JSON number read into a string field keeps its JSON text (``2.0``).
+    JSON number read into a string field keeps its JSON text (``1.10``).
     """
     c = F.col(content) if isinstance(content, str) else content
-    return F.from_json(c, with_corrupt_column(schema),
+    return F.from_json(quote_numbers(c, _text_fields(schema) - {CORRUPT}), with_corrupt_column(schema),
                        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"})
 
 
@@ -72,6 +93,7 @@ def _parse_by_element(content: Column, schema: StructType) -> Column:
     is no array gives NULL. Slower, so meant for the few documents that do not fit ``schema``.
     """
     options = {"allowSingleQuotes": "false"}
+    content = quote_numbers(content, _text_fields(schema) - {CORRUPT})
     nested = {f.name for f in schema if isinstance(f.dataType, ArrayType) and isinstance(f.dataType.elementType, StructType)}
     doc = parse_first_object(content, StructType(
         [StructField(f.name, StringType()) if f.name in nested else f for f in schema]))
@@ -130,7 +152,8 @@ def scan_json_tree(spark: SparkSession, root: str, schema: StructType = SBOM_DOC
     """Spark's own multi-line JSON reader over a folder tree, with ``schema``.
 
     Unreadable files keep their text in ``_corrupt_record``; ``file_path``
-    comes from the file metadata.
+    comes from the file metadata. Numbers in string fields are read by value (1.10 gives ``1.1``);
+    ``read_landing_tree`` with ``parse_landed`` keeps their text.
     """
     df = (spark.read.schema(with_corrupt_column(schema))
           .option("multiLine", "true")
