@@ -8,7 +8,6 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import assert_same, duck
 from unfurl.functions.licenses import is_copyleft
 from unfurl.functions.versions import version_key
 from unfurl.operators.graph import bipartite_distances
@@ -82,10 +81,6 @@ def test_license_expressions(spark):
     assert [(r["t"], r["copyleft"]) for r in rows] == [(t, plain_copyleft(t)) for t in texts]
 
 
-def test_outdated_dependencies(documents, sf001):
-    assert_same(dependency_risks.outdated_dependencies(documents), duck(sf001), dependency_risks.OUTDATED_DEPENDENCIES_SQL)
-
-
 def test_copyleft_dependencies(documents):
     current = {(r[0], r[1], r[3]) for r in sbom_reports.current_dependencies(documents).collect() if r[3] is not None and plain_copyleft(r[3])}
     since = {}

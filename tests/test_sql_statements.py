@@ -3,7 +3,7 @@
 import pytest
 
 from helpers import assert_same, duck
-from unfurl.plans import conversations as cv
+from unfurl.plans import conversations as cv, dependency_risks as dr, fact_reports as fr
 from unfurl.plans import sbom, sbom_reports as sr, snapshots as sn, staff as st, warehouse as wh
 
 CASES = [
@@ -56,6 +56,9 @@ CASES = [
     (sr.stale_repositories_from_tables, sr.STALE_REPOSITORIES_SQL),
     (cv.segment_rows_from_tables, cv.SEGMENT_ROWS_SQL),
     (sr.dependency_timeline_from_tables, sr.DEPENDENCY_TIMELINE_SQL),
+    (dr.outdated_dependencies_from_tables, dr.OUTDATED_DEPENDENCIES_SQL),
+    (fr.dependency_history_from_tables, fr.DEPENDENCY_HISTORY_SQL),
+    (fr.open_source_usage_from_tables, fr.OPEN_SOURCE_USAGE_SQL),
     (st.department_headcount_from_tables, st.DEPARTMENT_HEADCOUNT_SQL),
     (st.reporting_chain_from_tables, st.REPORTING_CHAIN_SQL),
 ]
