@@ -101,7 +101,7 @@ def shingle_sets(texts, width):
 @pytest.mark.parametrize(("percent", "width"), [(90, 3), (80, 5)])
 def test_near_duplicate_groups_match_all_pairs(odd, documents, percent, width):
     for docs in (odd, documents):
-        rows = near_duplicates.near_duplicate_groups(docs.withColumn("whole", docs["text"]), percent=percent, width=width, tile_shingles=20_000).collect()
+        rows = near_duplicates.near_duplicate_groups(docs.withColumn("whole", docs["text"]), percent=percent, width=width, tile_shingles=20_000, tile_sets=5).collect()
         sets = shingle_sets([r["whole"] for r in rows], width)
         assert [r["n_shingles"] for r in rows] == [len(s) for s in sets]
         label = list(range(len(rows)))
@@ -125,6 +125,18 @@ def test_similar_sets_share_a_signature():
             assert set(near_duplicates.signatures(np.unique(base), 90)) & set(near_duplicates.signatures(other, 90))
 
 
+def test_sketches_never_differ_more_than_sets():
+    rng = np.random.default_rng(2)
+    for size in (1, 3, 40, 1000):
+        base = rng.integers(1, 2**63, size, dtype=np.uint64)
+        for changed in (0, 1, size // 8, size):
+            other = np.unique(np.concatenate([base[changed:], rng.integers(1, 2**63, changed // 2, dtype=np.uint64)]))
+            if len(other):
+                a, b = (np.frombuffer(near_duplicates.sketch(np.unique(x)), np.uint8) for x in (base, other))
+                a, b = (np.bitwise_xor.reduce(x.reshape(-1, min(len(a), len(b))), axis=0) for x in (a, b))
+                assert np.bitwise_count(a ^ b).sum() <= len(np.setxor1d(base, other))
+
+
 def test_one_of_each_group_stays(odd):
     kept = near_duplicates.keep_one_of_each_group(odd)
     assert kept.columns == odd.columns

@@ -4,7 +4,8 @@ A document is its set of word shingles. Two sets of a Jaccard similarity of at l
 ``t`` and differ in at most ``k`` elements, where ``k`` follows from their sizes. The hash domain is cut into more than
 ``k // 2`` parts, so in one part at least the sets differ in one element or none, and that part into three pieces,
 of which two are equal then. Each pair of pieces is one signature; close sets share one for certain, so that equality
-joins find every candidate. Candidates are then compared exactly.
+joins find every candidate. Sets that share a passage can share a signature too, and link up to large groups. Candidates are therefore
+sifted by sketches of about a quarter byte an element, which prove most of them apart, before the rest is compared exactly.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from unfurl.operators.lineage import staged
 from unfurl.sources.tables import read_table
 
 TILE_SHINGLES = 400_000  # shingles of one side of a comparison, about; larger groups are compared piece by piece
+TILE_SETS = 4_000  # sketches of one side of a comparison, about
 BLOCK_SIGNATURES = 1_000_000  # signatures that a task gathers before it passes them on
 CUTS = 12  # ways to cut the hash domain; hardly any set needs more than two
 _U = np.uint64
@@ -79,14 +81,24 @@ def _fingerprint(shingles: np.ndarray) -> int:
     return int(mixed(np.array([mixed(shingles).sum(dtype=_U) + _U(len(shingles))], _U)).view(np.int64)[0])
 
 
-def _describe(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Size and set fingerprint of each text."""
+def sketch(shingles: np.ndarray) -> bytes:
+    """One bit for each of at least ``2 * len(shingles)`` cells of the hash domain: whether it holds an odd number of elements.
+
+    Two sets differ in at least as many elements as their sketches do in bits. A sketch folds to half its length.
+    """
+    cells = max(64, 1 << (2 * len(shingles) - 1).bit_length())
+    counts = np.bincount((mixed(shingles) % _U(cells)).astype(np.int64), minlength=cells)
+    return np.packbits(counts % 2 == 1).tobytes()
+
+
+def _describe(width: int, percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Size, set fingerprint, band of sizes and sketch of each text."""
     for batch in batches:
         sets = (shingle_set(words, width) for words in text_words(batch.column(batch.num_columns - 1)))
-        found = [(len(s), _fingerprint(s) if len(s) else None) for s in sets]
-        yield pa.RecordBatch.from_arrays(
-            [*batch.columns[:-1], pa.array([n for n, _ in found], pa.int64()), pa.array([p for _, p in found], pa.int64())],
-            names=[*batch.schema.names[:-1], "n_shingles", "print"])
+        found = [(len(s), _fingerprint(s), size_bands(percent, len(s))[0], sketch(s)) if len(s) else (0, None, None, None) for s in sets]
+        kinds = (pa.int64(), pa.int64(), pa.int32(), pa.binary())
+        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *[pa.array([f[i] for f in found], kind) for i, kind in enumerate(kinds)]],
+                                         names=[*batch.schema.names[:-1], "n_shingles", "print", "band", "sketch"])
 
 
 def _meet(signature: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -150,6 +162,42 @@ def _link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], names=["a", "b"])
 
 
+def _sift(percent: int, tile: pa.Table) -> pa.Table:
+    """Links that join all sets of one tile whose sketches don't prove them apart: for each, the first one of its class."""
+    sizes = tile.column("n").to_numpy()
+    order = np.argsort(-sizes, kind="stable")
+    sizes, nodes, raw = sizes[order], tile.column("print").to_numpy()[order], tile.column("sketch").to_pylist()
+    cells = min(map(len, raw))
+    folded = [np.bitwise_xor.reduce(np.frombuffer(raw[i], np.uint8).reshape(-1, cells), axis=0) for i in order]
+    bits = np.stack(folded).view(_U)
+    ends = np.searchsorted(-100 * sizes, -percent * sizes, side="right")  # smaller sets cannot be similar
+    owner = np.arange(len(sizes))
+    for i in range(len(sizes)):
+        apart = np.bitwise_count(bits[i + 1:ends[i]] ^ bits[i]).sum(axis=1, dtype=np.int64)
+        near = i + 1 + np.flatnonzero((100 + percent) * apart <= (100 - percent) * (sizes[i + 1:ends[i]] + sizes[i]))
+        near = near[owner[near] != owner[i]]
+        if len(near):
+            owner[np.isin(owner, owner[near])] = owner[i]
+    linked = nodes[owner] != nodes
+    return pa.table({"a": nodes[owner][linked], "b": nodes[linked]})
+
+
+def _sifted(candidates: DataFrame, percent: int, tile_sets: int) -> DataFrame:
+    """Components that are left when sets whose sketches prove them apart are no longer linked: ``(node, component)``.
+
+    Only sets in one band of sizes, or in neighbouring ones, are compared; large bands are split by hash.
+    """
+    bands = candidates.groupBy("component", "band").agg(F.ceil(F.count("*") / tile_sets).cast("int").alias("pieces"))
+    beside = bands.select("component", F.col("band").alias("other_band"), F.col("pieces").alias("other_pieces"))
+    placed = candidates.join(bands, ["component", "band"]).withColumn("piece", F.pmod(F.xxhash64("print"), F.col("pieces")).cast("int")) \
+        .withColumn("other_band", F.explode(F.array(F.col("band") - 1, F.col("band"), F.col("band") + 1))) \
+        .join(beside, ["component", "other_band"]).withColumn("other_piece", F.explode(F.sequence(F.lit(0), F.col("other_pieces") - 1)))
+    own, other = F.struct("band", "piece"), F.struct(F.col("other_band").alias("band"), F.col("other_piece").alias("piece"))
+    tiles = placed.select("component", F.least(own, other).alias("i"), F.greatest(own, other).alias("j"), "print", "n", "sketch")
+    links = tiles.groupBy("component", "i", "j").applyInArrow(lambda tile: _sift(percent, tile), "a long, b long")
+    return connected_components(links, "a", "b")
+
+
 def _compare(percent: int, width: int, tile: pa.Table) -> pa.Table:
     """Links that join all similar texts of one tile: for each, the first one of its class."""
     sets = [shingle_set(words, width) for chunk in tile.column("text").chunks for words in text_words(chunk)]
@@ -180,7 +228,7 @@ def _compare(percent: int, width: int, tile: pa.Table) -> pa.Table:
 
 
 def near_duplicate_groups(docs: DataFrame, text: str = "text", percent: int = 80, width: int = 5,
-                          tile_shingles: int = TILE_SHINGLES) -> DataFrame:
+                          tile_shingles: int = TILE_SHINGLES, tile_sets: int = TILE_SETS) -> DataFrame:
     """Add ``n_shingles`` and ``group`` to every row of ``docs``, without its text.
 
     Rows of one ``group`` are linked, directly or through others, by a similarity of at least ``percent`` / 100 of
@@ -192,17 +240,18 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", percent: int = 80
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in (text, "n_shingles", "group")]
     body = F.col(f"`{text}`")
     rows = docs.select(F.struct(*kept, F.lit(0).alias("_")).alias("row"), F.xxhash64(body).alias("text_hash"), body.alias("text"))
-    schema = f"row {rows.schema['row'].dataType.simpleString()}, text_hash long, n_shingles long, print long"
-    described = staged(rows.mapInArrow(partial(_describe, width), schema))
+    schema = f"row {rows.schema['row'].dataType.simpleString()}, text_hash long, n_shingles long, print long, band int, sketch binary"
+    described = staged(rows.mapInArrow(partial(_describe, width, percent), schema))
 
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     signed = docs.select(body.alias("text")).mapInArrow(
         partial(_sign, percent, width, tasks), "task int, signatures binary, a binary, b binary")
     candidates = connected_components(signed.repartitionById(tasks, F.col("task")).mapInArrow(_link, "a long, b long"), "a", "b")
     # one text stands for each set that has a candidate
-    chosen = described.groupBy("print").agg(F.min("text_hash").alias("text_hash"), F.first("n_shingles").alias("n")) \
-        .join(candidates, F.col("print") == F.col("node")).select("print", "text_hash", "n", "component")
-    chosen = staged(chosen)
+    sets = described.groupBy("print").agg(F.min("text_hash").alias("text_hash"), F.first("n_shingles").alias("n"))
+    sketches = described.join(candidates, F.col("print") == F.col("node")).select("print", "component", F.col("n_shingles").alias("n"), "band", "sketch") \
+        .dropDuplicates(["print"])
+    chosen = staged(sets.join(_sifted(staged(sketches), percent, tile_sets), F.col("print") == F.col("node")).select("print", "text_hash", "n", "component"))
     pieces = chosen.groupBy("component").agg(F.ceil(F.sum("n") / tile_shingles).cast("int").alias("pieces"))
     placed = chosen.join(pieces, "component").withColumn("own", F.pmod(F.xxhash64("print"), F.col("pieces")).cast("int"))
     # texts are shuffled rather than their sets, which take more room
