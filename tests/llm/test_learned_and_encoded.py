@@ -31,6 +31,12 @@ def test_languages_on_held_out_documents(spark, data_root, odd):
     assert found[3]["lang_pred"] == found[4]["lang_pred"] == "und" and found[8]["lang_pred"] == "de"
 
 
+def test_texts_without_any_known_language(odd):
+    model = languages.learn_languages(odd.withColumn("lang", F.lit(None).cast("string")))
+    rows = languages.label_texts(odd, model).collect()
+    assert len(rows) == odd.count() and {(r["lang_pred"], r["score"]) for r in rows} == {("und", 0.0)}
+
+
 def test_forward_backward_matches_enumeration():
     import itertools
     rng = np.random.default_rng(2)

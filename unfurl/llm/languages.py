@@ -170,10 +170,12 @@ def learn_languages(docs: DataFrame, examples: int = EXAMPLES) -> LanguageModel:
 def label_texts(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Replace ``text`` by ``lang_pred``, its main language, and ``score``, the share of its words in that language.
 
-    A text without any letter, or NULL, is in language ``und`` with score 0. Columns with one of the two names are
-    replaced.
+    A text without any letter, or NULL, is in language ``und`` with score 0, and so is every text if the model has learned no
+    language. Columns with one of the two names are replaced. Repeated rows are labelled alike, and an empty table stays empty.
     """
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in (text, "lang_pred", "score")]
+    if not model.languages:
+        return docs.select(*kept, F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
     readable = F.when(F.col(f"`{text}`").rlike(r"\p{L}"), F.col(f"`{text}`"))
     rows = docs.select(*kept, readable.alias("_text"))
 
