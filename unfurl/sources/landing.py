@@ -71,7 +71,7 @@ def quote_numbers(content: Column, fields: set[str]) -> Column:
     inside a string value have a backslash before them and are left alone.
     """
     names = "|".join(re.escape(f) for f in sorted(fields))
-    return F.regexp_replace(content, rf'(?<!\\)("(?:{names})"\s*:\s*)(-?[0-9][0-9.eE+-]*)', '$1"$2"') if fields else content
+    return F.regexp_replace(content, rf'"(?<!\\")((?:{names})"\s*+:\s*+)(-?[0-9][0-9.eE+-]*)', '"$1"$2"') if fields else content
 
 
 def parse_first_object(content: Column | str, schema: StructType) -> Column:
