@@ -3,7 +3,7 @@
 import pytest
 
 from helpers import assert_same, duck
-from unfurl.plans import conversations as cv, dependency_risks as dr, fact_reports as fr
+from unfurl.plans import conversation_load as cl, conversations as cv, dependency_risks as dr, fact_reports as fr
 from unfurl.plans import sbom, sbom_reports as sr, snapshots as sn, staff as st, warehouse as wh
 
 CASES = [
@@ -33,6 +33,7 @@ CASES = [
     (cv.session_rows_from_tables, cv.SESSION_ROWS_SQL),
     (cv.metric_rows_from_tables, cv.METRIC_ROWS_SQL),
     (cv.conversation_durations_from_tables, cv.DURATIONS_SQL),
+    (cl.peak_open_conversations_from_tables, cl.PEAK_OPEN_CONVERSATIONS_SQL),
     (cv.agent_talk_time_from_tables, cv.AGENT_TALK_TIME_SQL),
     (cv.call_quality_daily_from_tables, cv.CALL_QUALITY_DAILY_SQL),
     (cv.conference_start_kinds_from_tables, cv.CONFERENCE_START_KINDS_SQL),

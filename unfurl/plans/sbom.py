@@ -58,15 +58,16 @@ def drop_self_references(df: DataFrame, left: str, right: str) -> DataFrame:
     return df.where(F.col(left) != F.col(right))
 
 
-def dependency_columns(packages: DataFrame, doc_name: str = "doc_name") -> DataFrame:
+def dependency_columns(packages: DataFrame, doc_name: str = "doc_name", keep: tuple[str, ...] = ()) -> DataFrame:
     """Dependency columns from package rows (``name``, ``versionInfo``,
-    ``licenseConcluded`` beside the document name)."""
+    ``licenseConcluded`` beside the document name), and the columns to ``keep``."""
     return packages.select(
         F.col("versionInfo").alias("version"),
         F.col("licenseConcluded").alias("license"),
         split_token(doc_name, "/", 1).alias("repository"),
         split_token("name", ":", 0).alias("manager"),
         split_token("name", ":", 1).alias("library"),
+        *keep,
     )
 
 

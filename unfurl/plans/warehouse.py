@@ -4,8 +4,8 @@ Dimensions are append-only tables of ``(<x>_id bigint, <x>_name string)``.
 A load appends the names it has not stored yet (exact, NULL matching only
 NULL) with keys after the stored maximum, in ascending name order with NULL
 first; stored rows never change, so a rerun on the same input appends
-nothing. Keep one writer per dimension at a time: two concurrent loads
-would read the same maximum.
+nothing. Keep one writer per dimension at a time, since two loads at once
+would read the same maximum: ``unfurl.plans.backfill`` does so by a claim.
 
 The fact table holds one row per dependency row with the four dimension
 keys, partitioned by ``day_stamp``; a rerun for a day replaces that
@@ -17,6 +17,7 @@ from __future__ import annotations
 import datetime as _dt
 import logging
 import uuid
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,7 +66,8 @@ def stored_max_key(spark: SparkSession, table: str, key: str) -> int:
     return int(max_key(spark.table(table), key).first()[0])
 
 
-def load_dimensions(values: DataFrame, targets: dict[str, tuple[str, str, str]]) -> DataFrame:
+def load_dimensions(values: DataFrame, targets: dict[str, tuple[str, str, str]],
+                    before_append: Callable[[], None] = lambda: None) -> DataFrame:
     """Append unseen names to several dimensions in one pass.
 
     ``values`` holds ``(dimension, value)`` rows; ``targets`` maps each
@@ -74,7 +76,8 @@ def load_dimensions(values: DataFrame, targets: dict[str, tuple[str, str, str]])
     only NULL) with keys after its stored maximum (0 when empty or
     missing), ascending by name with NULL first. The stored maxima come to
     the driver as one small row per dimension; all dimensions share one
-    range partitioning and one checkpoint for their keys.
+    range partitioning and one checkpoint for their keys. ``before_append``
+    is called before each table is changed, and can raise to prevent it.
 
     Returns the appended rows as ``(dimension, dim_key, name)``, read back
     from the tables.
@@ -97,6 +100,7 @@ def load_dimensions(values: DataFrame, targets: dict[str, tuple[str, str, str]])
     loaded = []
     for label, (table, key, name) in targets.items():
         rows = keyed.where(F.col("dimension") == label).select(F.col("k").alias(key), F.col("value").alias(name))
+        before_append()
         append_table(rows, table)
         log.info("loaded dimension %s after key %d", table, offsets[label])
         loaded.append(spark.table(table).where(F.col(key) > F.lit(offsets[label]))
@@ -121,12 +125,15 @@ def dimension_domains(deps: DataFrame) -> DataFrame:
     return deps.select(F.inline(pairs))
 
 
+def dimension_targets(database: str | None) -> dict[str, tuple[str, str, str]]:
+    """``(table, key column, name column)`` of each dimension in ``database``."""
+    return {label: (_qualified(database, table), key, name) for label, (table, key, name, _) in DIMENSIONS.items()}
+
+
 def build_dimensions(deps: DataFrame, database: str | None = None) -> DataFrame:
     """Load all four dimensions from dependency rows; return the appended rows
     as ``(dimension, dim_key, name)``."""
-    targets = {label: (_qualified(database, table), key, name)
-               for label, (table, key, name, _) in DIMENSIONS.items()}
-    return load_dimensions(dimension_domains(deps), targets)
+    return load_dimensions(dimension_domains(deps), dimension_targets(database))
 
 
 def fact_rows(deps: DataFrame, spark: SparkSession, database: str | None) -> DataFrame:
