@@ -32,7 +32,7 @@ from unfurl.operators.relational import (add_fingerprint, distinct_domain, join_
 from unfurl.plans.sbom import (DEFAULT_AS_OF, DOCUMENT_PACKAGES_SQL, MERGED_DEPENDENCIES_SQL,
                                document_packages, sbom_dependencies, sbom_dependencies_merged)
 from unfurl.functions.text import split_token
-from unfurl.sources.tables import (append_table, create_table_if_absent, overwrite_partition,
+from unfurl.sources.tables import (append_once, append_table, create_table_if_absent, overwrite_partition,
                                    query_view, read_table, scan_table, write_parquet_table)
 
 log = logging.getLogger(__name__)
@@ -298,6 +298,13 @@ def append_dependencies(landed: DataFrame, table: str, as_of=DEFAULT_AS_OF) -> D
     return deps.sparkSession.table(table).select(*deps.columns)
 
 
+def append_dependencies_once(landed: DataFrame, table: str, run_id: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Append dependency rows to ``table`` under ``run_id`` and read the table back; a repeated run adds nothing."""
+    deps = sbom_dependencies(landed, as_of)
+    append_once(deps, table, run_id)
+    return deps.sparkSession.table(table)
+
+
 def export_merged_dependencies(documents: DataFrame, table: str, path: str) -> DataFrame:
     """Write merged dependency rows as Snappy Parquet at ``path`` under catalog table ``table``."""
     return write_parquet_table(sbom_dependencies_merged(documents), table, path)

@@ -83,6 +83,30 @@ def overwrite_partition(df: DataFrame, name: str, partition: dict[str, object],
         spark.catalog.dropTempView(view)
 
 
+def append_once(df: DataFrame, name: str, run_id: str, column: str = "run_id") -> bool:
+    """Append ``df`` to ``name`` under ``run_id``, unless that run's rows are there already; tell whether rows were added.
+
+    The table is partitioned by ``column``, and the catalog lists a partition only after all its files are in place. So a run
+    that was stopped halfway is written again as a whole, and one that ended adds nothing when it is repeated.
+    """
+    spark = df.sparkSession
+    if table_exists(spark, name) and not spark.sql(f"SHOW PARTITIONS {name} PARTITION ({column} = {_sql_literal(run_id)})").isEmpty():
+        return False
+    overwrite_partition(df, name, {column: run_id})
+    return True
+
+
+def replace_partitions(df: DataFrame, name: str, partition_by: tuple[str, ...]) -> None:
+    """Write ``df`` to ``name`` in place of those partitions that ``df`` has rows for; the others stay.
+
+    The table is created when absent, with an option that makes every overwriting insert work like this.
+    """
+    spark = df.sparkSession
+    if not table_exists(spark, name):
+        spark.createDataFrame([], df.schema).write.option("partitionOverwriteMode", "dynamic").mode("ignore").partitionBy(*partition_by).saveAsTable(name)
+    df.select(*[F.col(c) for c in spark.table(name).columns]).write.insertInto(name, overwrite=True)
+
+
 def _sql_literal(v: object) -> str:
     if isinstance(v, bool):
         return "true" if v else "false"
