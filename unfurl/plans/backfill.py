@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,11 +45,16 @@ def load_month(dependencies: DataFrame, month: str | None, database: str, expire
     spark = dependencies.sparkSession
     rows = dependencies.where(F.col("period").eqNullSafe(F.lit(month).cast("string")))
     names = materialize(dimension_domains(rows).distinct())
-    location = spark.catalog.getDatabase(database).locationUri
-    with claimed(spark, f"{location.rstrip('/')}/_claims", expires) as claim:
-        for table, _, _ in dimension_targets(database).values():
-            spark.catalog.refreshTable(table)  # other sessions may have appended
-        load_dimensions(names, dimension_targets(database), before_append=claim.check)
+    targets = dimension_targets(database)
+    stored = reduce(DataFrame.unionAll, [spark.table(table).select(F.lit(label).alias("label"), F.col(name).alias("name"))
+                                         for label, (table, _, name) in targets.items()])
+    missing = names.join(stored, (F.col("dimension") == F.col("label")) & F.col("value").eqNullSafe(F.col("name")), "left_anti")
+    if not missing.isEmpty():  # stored names stay, so a load that lacks none need not wait for the claim
+        location = spark.catalog.getDatabase(database).locationUri
+        with claimed(spark, f"{location.rstrip('/')}/_claims", expires) as claim:
+            for table, _, _ in targets.values():
+                spark.catalog.refreshTable(table)  # other sessions may have appended
+            load_dimensions(names, targets, before_append=claim.check)
     facts = fact_rows(rows, spark, database).withColumn("period", F.lit(month).cast("string"))
     facts.write.insertInto(f"{database}.{MONTHLY_FACTS}", overwrite=True)
     log.info("loaded month %s", month)
