@@ -117,6 +117,14 @@ def test_embedding_links_match_all_pairs(spark):
     assert all((found[i]["n_links"], found[i]["component_id"], found[i]["kept"]) == (0, i, True) for i in range(900, 905))
 
 
+def test_embeddings_are_sent_once_per_piece(spark):
+    rng = np.random.default_rng(5)
+    rows = [(i, rng.normal(size=64).tolist(), 1) for i in range(600)]
+    tiles = embedding_duplicates.meet(spark.createDataFrame(rows, "node long, vector array<double>, copies long"), tile_rows=200)
+    assert {r["count"] for r in tiles.groupBy("node").count().collect()} == {3}
+    assert tiles.select("i", "j").distinct().count() == 6
+
+
 def test_embeddings_link_within_their_length(spark):
     rows = [(1, [1.0, 2.0, 3.0]), (2, [1.0, 2.0, 3.1]), (3, [1.0, 2.0, 3.0, 0.0]), (4, [3.0, -1.0, 0.0]), (5, [2.0]), (6, [3.0]), (7, []), (8, [1.0] * 20),
             (9, [1.0] * 19 + [1.1])]
