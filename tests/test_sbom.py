@@ -86,6 +86,16 @@ def test_many_splits_are_not_spread_again(spark):
     assert spread(spark.range(100).coalesce(1)).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
 
 
+def test_tasks_parse_a_bounded_amount_of_text(spark):
+    from unfurl.operators.parallel import spread
+    cores = spark.sparkContext.defaultParallelism
+    texts = spark.range(100 * cores).selectExpr("id", "repeat('x', 1000) AS text").repartition(cores)
+    assert spread(texts, "text") is texts
+    parts = spread(texts, "text", task_bytes=20_000)
+    assert parts.rdd.getNumPartitions() == 5 * cores and parts.count() == 100 * cores
+    assert spread(texts.where("false"), "text").count() == 0
+
+
 def test_merged_rows_over_frames_with_different_schemas(spark):
     # made-up documents for the test; the second frame has no license field and a numeric version
     a = spark.createDataFrame([DOC_A], SBOM_DOCUMENT)

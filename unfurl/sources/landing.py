@@ -128,7 +128,7 @@ def parse_landed(landed: DataFrame, schema: StructType = SBOM_DOCUMENT,
 
 def readable_documents(landed: DataFrame, schema: StructType = SBOM_DOCUMENT) -> DataFrame:
     """Rows of readable files only, with the parsed document in ``doc``."""
-    files = spread(landed.select("file_path", "landed_at", "content"))
+    files = spread(landed.select("file_path", "landed_at", "content"), "content")
     return parse_landed(files, schema).where("readable").drop("readable")
 
 
