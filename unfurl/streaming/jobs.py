@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from unfurl.functions.dates import utc_hour_start
 from unfurl.functions.json import is_json_text
+from unfurl.operators.parallel import spread
 from unfurl.plans.conversations import payload_key
 from unfurl.plans.sbom import DEFAULT_AS_OF, sbom_dependencies
 from unfurl.plans.sbom_reports import file_problems
@@ -43,7 +44,7 @@ def stream_sbom_dependencies(landed: DataFrame, table: str, quarantine_table: st
     Unreadable files are written to ``quarantine_table`` and give no rows.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        batch = spread(batch, "content").persist()
         _write_batch(sbom_dependencies(batch, as_of), table, batch_id)
         _write_batch(file_problems(batch), quarantine_table, batch_id)
         batch.unpersist()
